@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 
 
 def day_chunk(ts_col: str) -> Column:
-    """Default chunk: the calendar day of a timestamp ordering column."""
-    return F.to_date(F.col(ts_col))
+    """Default chunk: the calendar day of a timestamp ordering column.
+
+    A NULL timestamp sorts first (Spark's ascending order), so it goes to a
+    sentinel day before any real one; the chunk is then never NULL and the
+    equi-join on it stays exact.
+    """
+    return F.coalesce(F.to_date(F.col(ts_col)), F.lit("0001-01-01").cast("date"))
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
