@@ -63,3 +63,11 @@ def delete_cancelled_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     report, _, _ = md.delete_cancelled_receipts(t.stock_in, t.stock_in_items)
     return report
 
+
+
+def ingest_shop_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Typed copies of all twelve tables below ``target`` (default: a fresh work folder)."""
+    from stockflow.session import new_work_dir
+    from stockflow.sources.ingest import ingest_shop_tables as ingest
+
+    return ingest(spark, data_dir, target or new_work_dir(spark, "ingest"))

@@ -57,3 +57,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``stockflow`` importable in Python workers (once per session).
+
+    Operators that run pandas functions on executors need the package there.
+    It is zipped into the shared checkpoint folder and added with
+    ``addPyFile``, which is how Spark distributes Python code to a cluster.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "package")
+    os.makedirs(target.replace("file:", ""), exist_ok=True)
+    archive = f"{target.replace('file:', '')}/stockflow.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
