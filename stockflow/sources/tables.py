@@ -127,6 +127,11 @@ def _lossless(src: T.DataType, dst: T.DataType) -> bool:
     return False
 
 
+# File schemas already read, by (format, path): schema discovery is a Spark
+# job, and a table folder is scanned by many jobs in one session.
+_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
@@ -140,14 +145,18 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     """
     spec = SPECS[name]
     path = table_path(location, name) if fmt == "parquet" else f"{location.rstrip('/')}/{name}"
-    found = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
+    file_schema = _FILE_SCHEMAS.get((fmt, path))
+    if file_schema is None:
+        file_schema = spark.read.format(fmt).load(path).schema
+        _FILE_SCHEMAS[(fmt, path)] = file_schema
+    found = {f.name: f.dataType for f in file_schema.fields}
     for f in spec.schema.fields:
         if f.name not in found:
             raise ValueError(f"{name}: column {f.name} is missing")
         if not _lossless(found[f.name], f.dataType):
             raise ValueError(f"{name}: column {f.name} is {found[f.name].simpleString()}, "
                              f"which does not convert to {f.dataType.simpleString()} without loss")
-    df = spark.read.format(fmt).load(path)
+    df = spark.read.format(fmt).schema(file_schema).load(path)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
