@@ -134,3 +134,21 @@ def test_newest_logs_bounds_inclusive(spark):
     assert got == [0, 1, 2, 3]
     assert lg.newest_logs(logs, "2025-04-01", "2025-03-01").count() == 0
     assert [r.event_id for r in lg.newest_logs(logs, limit=2).collect()] == [0, 1]
+
+
+def test_publish_stock_ledger_writes_consistent_tables(spark, small_dir):
+    import tempfile
+
+    from stockflow.plans.publish import publish_stock_ledger
+
+    target = tempfile.mkdtemp(prefix="stockflow-publish-")
+    paths = publish_stock_ledger(spark, small_dir, target)
+    logs = spark.read.parquet(paths["inventory_logs"])
+    n = logs.count()
+    assert logs.select("id").distinct().count() == n
+    assert sorted(r.id for r in logs.select("id").collect()) == list(range(1, n + 1))
+    inv = {r.product_id: r.quantity for r in spark.read.parquet(paths["inventory"]).collect()}
+    last = logs.groupBy("product_id").agg(F.max_by("after_quantity", F.col("id")).alias("q")).collect()
+    assert all(inv[r.product_id] == r.q for r in last)
+    stock = {r.id: r.stock for r in spark.read.parquet(paths["products"]).collect()}
+    assert all(stock[p] == q for p, q in inv.items() if p in stock)
