@@ -72,3 +72,22 @@ def test_roster_and_permissions(spark):
     perms = {(r.username, r.permission): r.allowed for r in resolve_permissions(every_permission(users), users).collect()}
     assert perms[("王建", "MANAGE_INVENTORY")] and not perms[("王建", "MANAGE_USERS")]
     assert perms[("li", "MANAGE_USERS")] and len(perms) == 12
+
+
+def test_publish_deletes_removes_only_unreferenced(spark, small_dir):
+    import tempfile
+
+    from stockflow.plans.publish import publish_deletes
+    from stockflow.sources.tables import Tables
+
+    target = tempfile.mkdtemp(prefix="stockflow-deletes-")
+    paths = publish_deletes(spark, small_dir, target)
+    t = Tables(spark, small_dir)
+    kept = spark.read.parquet(paths["products"])
+    used = t.sales_order_items.select(F.col("product_id").alias("id")).distinct()
+    assert used.join(t.products.select("id"), "id").join(kept, "id", "left_anti").count() == 0
+    blocked = spark.read.parquet(paths["blocked_products"]).count()
+    assert kept.count() == blocked
+    assert spark.read.parquet(paths["inventory"]).join(
+        kept.select(F.col("id").alias("product_id")), "product_id", "left_anti").join(
+        t.products.select(F.col("id").alias("product_id")), "product_id", "left_semi").count() == 0
