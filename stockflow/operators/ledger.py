@@ -180,7 +180,7 @@ def post_movements(movements: DataFrame, inventory: DataFrame, order: list[str]
 
 
 def ledger_rows(posted: DataFrame) -> DataFrame:
-    """Posted movements in the ledger's shape (the contractual columns first)."""
+    """Posted movements in the ledger's shape: balances first, then reference and notes."""
     qty = F.when(F.col("kind").isin("cancellation", "stock_take"), F.col("after_quantity")).otherwise(
         F.abs(F.col("delta")))
     return posted.select(
