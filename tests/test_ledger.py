@@ -152,3 +152,19 @@ def test_publish_stock_ledger_writes_consistent_tables(spark, small_dir):
     assert all(inv[r.product_id] == r.q for r in last)
     stock = {r.id: r.stock for r in spark.read.parquet(paths["products"]).collect()}
     assert all(stock[p] == q for p, q in inv.items() if p in stock)
+
+
+def test_publish_stock_counts_and_issues(spark, small_dir):
+    import tempfile
+
+    from stockflow.plans.publish import publish_stock_counts, publish_stock_issues
+
+    counts = publish_stock_counts(spark, small_dir, tempfile.mkdtemp(prefix="stockflow-counts-"))
+    logs = spark.read.parquet(counts["inventory_logs"])
+    assert logs.where(F.col("change_type") != "adjustment").count() == 0
+    assert logs.where(F.col("reference_id").isNotNull()).count() == 0
+    inv = spark.read.parquet(counts["inventory"])
+    assert inv.select("product_id").distinct().count() == inv.count()
+    issues = publish_stock_issues(spark, small_dir, tempfile.mkdtemp(prefix="stockflow-issues-"))
+    logs = spark.read.parquet(issues["inventory_logs"])
+    assert logs.where(~F.col("notes").startswith("出库单 #")).count() == 0
