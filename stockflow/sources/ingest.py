@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockflow.sources.tables import SHOP_TABLES, SPECS, read_table, table_path
 
@@ -26,15 +25,6 @@ REQUIRED = {
     "stock_counts": ("seq", "product_id", "created_at"),
 }
 
-COUNTS_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("rows_read", T.LongType()),
-    T.StructField("rows_written", T.LongType()),
-    T.StructField("rows_quarantined", T.LongType()),
-    T.StructField("repeats_dropped", T.LongType()),
-])
-
-
 def split_table(unique: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """(kept rows, quarantined rows) of a table whose exact repeats are gone."""
     missing = None
