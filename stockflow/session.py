@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,22 +34,62 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate files write below it, so the
-    files survive the loss of an executor. Raises when the setting is absent:
-    a machine-local fallback would break on a cluster.
+    files survive the loss of an executor. Where the setting is absent, a local
+    session gets a temporary folder, since driver and executors are then one
+    process; on a cluster that would break, so the call raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="stockflow-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+_MADE: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/stockflow-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/stockflow-{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` named in this process."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this run")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _MADE.discard(path)
+
+
+class StagedTables:
+    """Tables a job writes to the shared folder and reads back.
+
+    Writing computes each table once and cuts its lineage; a lost executor
+    costs no recomputation. ``drop_all_but`` removes tables of earlier rounds.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.label, self.paths = spark, label, []
+
+    def write(self, df: DataFrame, **options: str) -> DataFrame:
+        path = new_work_dir(self.spark, self.label)
+        df.write.options(**options).parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_all_but(self, last: int) -> None:
+        """Remove all but the ``last`` newest tables, which nothing may read any more."""
+        gone = self.paths[: max(0, len(self.paths) - last)]
+        for path in gone:
+            remove_work_dir(self.spark, path)
+        self.paths = self.paths[len(gone) :]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -59,31 +102,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``stockflow`` importable in Python workers (once per session).
+    """Make ``stockflow`` importable in Python workers (once per application).
 
-    Operators that run pandas functions on executors need the package there.
-    It is zipped into the shared checkpoint folder and added with
-    ``addPyFile``, which is how Spark distributes Python code to a cluster.
+    Operators that run Python functions on executors need the package there.
+    The driver zips it into a folder of its own and Spark sends the file to
+    every executor.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "package")
-    os.makedirs(target.replace("file:", ""), exist_ok=True)
-    archive = f"{target.replace('file:', '')}/stockflow.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg):
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="stockflow-package-"), "stockflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as target:
+        for folder, _, files in os.walk(package):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+                    target.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
