@@ -10,20 +10,22 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from stockflow.llm.hilbert import hilbert_keys
+from stockflow.llm.words import slices, split_words
 from stockflow.session import StagedTables, ship_package
 
 DIMENSIONS, CURVE_BITS = 4, 12
 # Words whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 700_000
-SYMBOLS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+REMEMBERED_WORDS = 1_000_000
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -36,25 +38,53 @@ class WordIds(dict):
     """Token ids of words as bytes, computed once per word.
 
     The tokenizer drops white space and never joins what stands on both sides
-    of it, so a text's ids are those of its words. Symbols behind a letter are
-    tokens of their own as well, so ``word,`` needs no more than ``word``.
+    of it, so a text's ids are those of its words.
     """
 
     def __init__(self, definition: str, dtype: str):
         super().__init__()
         self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        stem = text.rstrip(SYMBOLS)
-        if stem and len(stem) < len(text) and stem[-1].isalpha() and "<|" not in text:
-            ids = self[stem.encode()] + self[text[len(stem) :].encode()]
-        else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
-        if len(self) >= REMEMBERED_WORDS:
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.dtype)
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Words of letters only are encoded together and told apart by the tokens that end them."""
+        ids = self.ids_of(" ".join(words))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            self.update((x, self.ids_of(x).tobytes()) for x in words)
+            return
+        ids, width = ids.tobytes(), ids.itemsize
+        begin = 0
+        for word, end in zip(words, (ends * width).tolist(), strict=True):
+            self[word] = ids[begin:end]
+            begin = end
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of each word."""
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids
-        return ids
+        new = [x for x in words if x not in self]
+        letters = [x for x in new if x.isalpha()]
+        for begin in range(0, len(letters), 5000):
+            self.learn_letters(letters[begin : begin + 5000])
+        self.update((x, self.ids_of(x).tobytes()) for x in new if not x.isalpha())
+        return list(map(self.__getitem__, words))
+
+
+def fewer_words(texts: pa.Array) -> pa.Array:
+    """Texts with the same ids but fewer different words.
+
+    The tokenizer lower-cases, and it never joins signs at the end of a word to
+    the letters before them. Texts that may name special tokens stay as they are.
+    """
+    texts = pc.fill_null(texts, "")
+    if pc.any(pc.match_substring(texts, "<|")).as_py():
+        return texts
+    return pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,!#$%&*]+)(\s|$)", r"\1 \2\3")
 
 
 @lru_cache(maxsize=1)
@@ -78,30 +108,41 @@ def tokenise(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     dtype = id_type(size)
     # The file has a fixed size, a few MB, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], dtype=dtype).tobytes()
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_words(shared.value, dtype)
         hashed = np.random.default_rng(7).standard_normal((max(size, end_id + 1), DIMENSIONS)).astype(np.float32)
         for batch in batches:
-            ids = []
-            for text in batch.column(1).cast(pa.binary()):
-                words = (text.as_py() or b"").split()
-                ids.append(b"".join([*map(known.__getitem__, words), end]))
-            yield pa.record_batch(
-                [batch.column(0), pa.array(curve_keys(ids, hashed, dtype)), pa.array(ids, pa.binary())],
-                ["doc_id", "curve", "ids"],
-            )
+            for part in slices(batch, "text"):
+                columns = [part.column("doc_id"), *encode_slice(part.column("text"), known, hashed, end_id)]
+                yield pa.record_batch(columns, ["doc_id", "curve", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(compute, "doc_id bigint, curve bigint, ids binary")
 
 
-def curve_keys(ids: list[bytes], hashed: np.ndarray, dtype: str) -> np.ndarray:
-    """Hilbert keys of documents: the direction of the sum of their tokens' hash vectors."""
-    if not ids:
-        return np.zeros(0, dtype=np.int64)
-    points = np.stack([hashed[np.frombuffer(x, dtype=dtype)].sum(axis=0) for x in ids])
-    points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-9
+def encode_slice(texts: pa.Array, known: WordIds, hashed: np.ndarray, end_id: int) -> tuple[np.ndarray, pa.Array]:
+    """Curve keys and ids of texts. Each distinct word is looked up once."""
+    words = split_words(fewer_words(texts))
+    found = [*known.look_up(words.vocabulary.to_pylist()), np.array([end_id], dtype=known.dtype).tobytes()]
+    flat = np.frombuffer(b"".join(found), dtype=known.dtype)
+    ends = np.cumsum([0, *map(len, found)]) // flat.itemsize
+    # The end token stands as one more word behind each text.
+    codes = np.insert(words.codes, words.starts[1:], len(found) - 1)
+    starts = words.starts + np.arange(len(words.starts))
+    lists = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(flat)).take(pa.array(codes))
+    tokens = np.concatenate([[0], np.cumsum(np.diff(ends)[codes])])[starts]
+    ids = lists.flatten().to_numpy().tobytes()
+    cuts = (tokens * flat.itemsize).tolist()
+    # Vectors are summed over the tokens of each word, then over the words of each text, which has one at least.
+    sums = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(hashed[flat], axis=0, dtype=np.float64)])
+    vectors = (sums[ends[1:]] - sums[ends[:-1]]).astype(np.float32)
+    vectors = np.add.reduceat(vectors.take(codes, axis=0), starts[:-1], axis=0)
+    return curve_keys(vectors), pa.array([ids[a:b] for a, b in pairwise(cuts)], pa.binary())
+
+
+def curve_keys(vectors: np.ndarray) -> np.ndarray:
+    """Hilbert keys of the directions of vectors."""
+    points = vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
     cells = np.clip((points + 1) / 2 * (1 << CURVE_BITS), 0, (1 << CURVE_BITS) - 1).astype(np.int64)
     return hilbert_keys(cells.T, CURVE_BITS)
 
