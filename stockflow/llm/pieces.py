@@ -22,6 +22,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +32,11 @@ from stockflow.session import ship_package
 SPACE = "▁"
 UNKNOWN_COST = 10.0
 # Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
-# The path to a boundary: its score and its last piece.
-Step = tuple[float, str]
-START: Step = (0.0, "")
+# The path to a boundary: its score, its last piece, and how far back pieces begin that may go on.
+Step = tuple[float, str, list[int]]
+START: Step = (0.0, "", [])
 # Text is cut in front of spaces and around line feeds, and new words between a
 # Latin letter and one of these signs, provided that no piece reaches over such a cut.
 SIGNS = ".,!?;:#$%&*|"
@@ -91,41 +92,48 @@ class PieceModel:
 
 
 class Encoder(dict):
-    """Encodes texts and remembers the ids of words."""
+    """Encodes texts and remembers the ids of words and their parts."""
 
     def __init__(self, model: PieceModel):
         super().__init__()
         self.model = model
-        self.stays = lru_cache(maxsize=1_000_000)(self._stays)
+        self.stays = lru_cache(maxsize=500_000)(self._stays)
+        self.beginnings = {x[:n] for x in model.scores for n in range(1, len(x) + 1)}
         self.worst = min(model.scores.values(), default=0.0) - UNKNOWN_COST
 
     def merged(self, text: str) -> list[str]:
         """Join neighbouring pieces, the best-scored result first, until none can be joined."""
-        parts, scores = list(text), self.model.scores
-        while len(parts) > 1:
-            score, k = max((scores.get(parts[k] + parts[k + 1], -np.inf), -k) for k in range(len(parts) - 1))
-            if score == -np.inf:
-                break
-            parts[-k : 2 - k] = [parts[-k] + parts[1 - k]]
-        return parts
+        parts, score_of = list(text), self.model.scores.get
+        while True:
+            best, at = -np.inf, -1
+            for k in range(len(parts) - 1):
+                score = score_of(parts[k] + parts[k + 1])
+                if score is not None and score > best:
+                    best, at = score, k
+            if at < 0:
+                return parts
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _stays(self, left: str, right: str) -> bool:
         return self.merged(left + right) == [left, right]
 
     def step(self, text: str, end: int, steps: list[Step]) -> Step:
         """The last piece on the best path to ``end``, given those to all earlier boundaries."""
-        scores, best = self.model.scores, None
-        for begin in range(max(0, end - self.model.longest), end):
-            piece = text[begin:end]
-            if piece not in scores and end - begin > 1:
+        scores, best, found = self.model.scores, None, ""
+        # Lengths at which the text up to here begins a piece, longest first.
+        begun = [n + 1 for n in steps[end - 1][2] if n < end and text[end - n - 1 : end] in self.beginnings]
+        begun.append(1)
+        for length in begun:
+            piece = text[end - length : end]
+            if piece not in scores and length > 1:
                 continue
-            before = steps[begin]
+            before = steps[end - length]
             if self.model.merges:
                 if not before[1] or self.stays(before[1], piece):
-                    return 0.0, piece
-            elif best is None or before[0] + scores.get(piece, self.worst) > best[0]:
-                best = before[0] + scores.get(piece, self.worst), piece
-        return best
+                    return 0.0, piece, begun
+            elif best is None or before[0] + scores.get(piece, self.worst) > best:
+                best, found = before[0] + scores.get(piece, self.worst), piece
+        return best, found, begun
 
     def pieces(self, characters: Iterator[str]) -> Iterator[str]:
         """Split a stream of characters, committing pieces as soon as they are final."""
@@ -176,39 +184,66 @@ class Encoder(dict):
     def __missing__(self, text: str) -> bytes:
         return self._bytes(self.pieces(iter(text)))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, four bytes each."""
-        texts = [SPACE + x.replace(" ", SPACE) if x else x for x in texts]
-        words = [WORDS.findall(x) if self.model.words_apart else [x] for x in texts]
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of words between spaces, each with the space in front of it, four bytes each."""
         if len(self) > REMEMBERED:
             self.clear()
-        new = [x for x in set(chain.from_iterable(words)).difference(self) if len(x) <= 4 * self.model.longest]
-        parts = {x: PARTS.split(x) for x in new} if self.model.words_apart else {x: [x] for x in new}
-        self.learn(set(chain.from_iterable(parts.values())).difference(self))
-        self.update({x: b"".join(map(self.__getitem__, y)) for x, y in parts.items() if len(y) > 1})
-        return [b"".join(map(self.__getitem__, x)) for x in words]
+        words = [SPACE + x for x in words]
+        parts = {x: [y for part in WORDS.findall(x) for y in PARTS.split(part)] for x in words if x not in self}
+        new = set(chain.from_iterable(parts.values())).difference(self)
+        self.learn(x for x in new if len(x) <= 4 * self.model.longest)
+        found = {x: b"".join(map(self.__getitem__, y)) for x, y in parts.items() if len(y) > 1}
+        return [found[x] if x in found else self[x] for x in words]
+
+    def encode(self, text: str) -> bytes:
+        """Ids of any text, four bytes each."""
+        text = SPACE + text.replace(" ", SPACE) if text else ""
+        return b"".join(map(self.__getitem__, WORDS.findall(text) if self.model.words_apart else [text] if text else []))
+
+
+def encode_array(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    """Lists of ids. Where single spaces part all words, each different word is looked up once."""
+    texts = pc.fill_null(texts, "")
+    plain = encoder.model.words_apart and not pc.any(pc.match_substring_regex(texts, f"^ | $|  |{SPACE}|^$")).as_py()
+    if plain:
+        lists = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        coded, starts = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+        found, codes = encoder.look_up(coded.dictionary.to_pylist()), coded.indices
+    else:
+        found = [encoder.encode(x) for x in texts.to_pylist()]
+        codes, starts = pa.array(np.arange(len(found))), np.arange(len(found) + 1)
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    words = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4"))).take(codes)
+    cuts = words.offsets.to_numpy()[starts - starts[0]]
+    return pa.ListArray.from_arrays(pa.array((cuts - cuts[0]).astype(np.int32)), words.flatten())
+
+
+def decode_array(ids: pa.Array, spelled: pa.Array) -> pa.Array:
+    """Texts of lists of ids, without the leading space that encoding adds."""
+    starts = ids.offsets.to_numpy()
+    spellings = pa.ListArray.from_arrays(pa.array(starts - starts[0]), spelled.take(ids.flatten()))
+    joined = pc.fill_null(pc.binary_join(spellings, b""), b"")
+    return pa.array([x.decode("utf-8", "replace").removeprefix(" ") for x in joined.to_pylist()], pa.string())
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id``, ``text`` and its ``ids`` for every document.
+    """``docs`` with ``ids``, the piece ids of each whole ``text``; all columns and rows stay.
 
-    Whole texts are encoded. NULL and empty texts have no ids; repeated rows are
-    encoded alike; other columns are ignored; an empty table gives an empty result.
+    NULL and empty texts have no ids; repeated rows are encoded alike; a column
+    named ``ids`` is replaced; an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     # A vocabulary has a fixed size, a few MB, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(shared)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                ids = encoder.encode([x or "" for x in part.column("text").to_pylist()])
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-                yield pa.record_batch([part.column("doc_id"), part.column("text"), lists], ["doc_id", "text", "ids"])
+        for texts in batches:
+            parts = slices(pa.record_batch([texts], ["text"]), "text")
+            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(encode_array(x.column(0), encoder) for x in parts)])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id bigint, text string, ids array<int>")
+    return docs.withColumn("ids", ids_of("text"))
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -221,18 +256,16 @@ def worker_encoder(shared) -> Encoder:
     return _ENCODERS[0]
 
 
-def decode(ids: list[int], spelled: list[bytes]) -> str:
-    """The text of ids, without the leading space that encoding adds."""
-    return b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
-
-
 def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its column ``ids``; NULL ids give an empty text."""
+    ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(model.spelled)
 
     @F.arrow_udf("string")
-    def text_of(ids: pa.Array) -> pa.Array:
-        spelled = shared.value
-        return pa.array([decode(x or [], spelled) for x in ids.to_pylist()], pa.string())
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spelled = pa.array(shared.value, pa.binary())
+        for ids in batches:
+            parts = [decode_array(ids.slice(k, 500), spelled) for k in range(0, len(ids), 500)]
+            yield pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return encoded.withColumn("decoded", text_of("ids"))
