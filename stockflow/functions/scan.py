@@ -42,7 +42,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     sums = sums or {}
     lasts = lasts or {}
     ck = "_sc_chunk"
-    base = df.withColumn(ck, chunk)
+    # Dealt by chunk, whatever partitioning by key alone the input brings along.
+    base = df.withColumn(ck, chunk).repartition(*keys, ck)
     base = base.withColumns({f"_sv_{n}": c for n, c in sums.items()})
     base = base.withColumns({f"_lv_{n}": c for n, c in lasts.items()})
 
@@ -93,7 +94,9 @@ def running_balances(df: DataFrame, keys: list[str], order: list[str], chunk: Co
     base = (df.withColumn(ck, chunk)
             .withColumn("_rb_reset", set_to)
             .withColumn("_rb_d", F.when(set_to.isNull(), F.coalesce(delta, F.lit(0))).otherwise(F.lit(0)))
-            .withColumn("_rb_open", opening))
+            .withColumn("_rb_open", opening)
+            # Dealt by chunk, whatever partitioning by key alone the input brings along.
+            .repartition(*keys, ck))
     w_inc = Window.partitionBy(*keys, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_exc = Window.partitionBy(*keys, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = base.withColumn("_rb_lc", F.sum("_rb_d").over(w_inc))

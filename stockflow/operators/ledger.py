@@ -198,7 +198,8 @@ def close_inventory(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
     """
     key = F.struct("created_at", kind_rank(F.col("kind")), "event_id", "line_id")
     last = ledger.groupBy("product_id").agg(
-        F.max_by("after_quantity", key).alias("_q"), F.max("created_at").alias("_at"))
+        F.max_by("after_quantity", key).alias("_q"), F.max("created_at").alias("_at"),
+        F.lit(True).alias("_posted"))
     inv = inventory.select("product_id", "quantity", "min_stock_level", "max_stock_level", "last_updated")
     j = inv.join(last, "product_id", "full_outer")
     has_row = F.col("quantity").isNotNull()
@@ -207,7 +208,8 @@ def close_inventory(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
         F.coalesce(F.col("_q"), F.col("quantity")).alias("quantity"),
         F.when(has_row, F.col("min_stock_level")).otherwise(F.lit(DEFAULT_MIN_STOCK).cast("bigint")).alias("min_stock_level"),
         F.when(has_row, F.col("max_stock_level")).otherwise(F.lit(DEFAULT_MAX_STOCK).cast("bigint")).alias("max_stock_level"),
-        F.coalesce(F.col("_at"), F.col("last_updated")).alias("last_updated"),
+        # A posted movement sets the time even where it has none itself.
+        F.when(F.col("_posted"), F.col("_at")).otherwise(F.col("last_updated")).alias("last_updated"),
     )
 
 

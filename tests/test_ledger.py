@@ -150,8 +150,11 @@ def test_publish_stock_ledger_writes_consistent_tables(spark, small_dir):
     inv = {r.product_id: r.quantity for r in spark.read.parquet(paths["inventory"]).collect()}
     last = logs.groupBy("product_id").agg(F.max_by("after_quantity", F.col("id")).alias("q")).collect()
     assert all(inv[r.product_id] == r.q for r in last)
+    # The catalogue follows the ledger; products without a ledger row keep their stock.
     stock = {r.id: r.stock for r in spark.read.parquet(paths["products"]).collect()}
-    assert all(stock[p] == q for p, q in inv.items() if p in stock)
+    before = {r.id: r.stock for r in spark.read.parquet(f"{small_dir}/products.parquet").collect()}
+    moved = {r.product_id for r in last}
+    assert stock == {p: inv[p] if p in moved else q for p, q in before.items()}
 
 
 def test_publish_stock_counts_and_issues(spark, small_dir):
