@@ -32,7 +32,7 @@ from stockflow.session import ship_package
 SPACE = "▁"
 UNKNOWN_COST = 10.0
 # Distinct words whose ids a task remembers.
-REMEMBERED = 600_000
+REMEMBERED = 350_000
 
 # The path to a boundary: its score, its last piece, and how far back pieces begin that may go on.
 Step = tuple[float, str, list[int]]
@@ -97,7 +97,7 @@ class Encoder(dict):
     def __init__(self, model: PieceModel):
         super().__init__()
         self.model = model
-        self.stays = lru_cache(maxsize=500_000)(self._stays)
+        self.stays = lru_cache(maxsize=200_000)(self._stays)
         self.beginnings = {x[:n] for x in model.scores for n in range(1, len(x) + 1)}
         self.worst = min(model.scores.values(), default=0.0) - UNKNOWN_COST
 
@@ -240,8 +240,8 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(shared)
         for texts in batches:
-            parts = slices(pa.record_batch([texts], ["text"]), "text")
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(encode_array(x.column(0), encoder) for x in parts)])
+            for part in slices(pa.record_batch([texts], ["text"]), "text"):
+                yield encode_array(part.column(0), encoder)
 
     return docs.withColumn("ids", ids_of("text"))
 
@@ -265,7 +265,7 @@ def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = pa.array(shared.value, pa.binary())
         for ids in batches:
-            parts = [decode_array(ids.slice(k, 500), spelled) for k in range(0, len(ids), 500)]
-            yield pa.concat_arrays([pa.array([], pa.string()), *parts])
+            for begin in range(0, len(ids), 500):
+                yield decode_array(ids.slice(begin, 500), spelled)
 
     return encoded.withColumn("decoded", text_of("ids"))
