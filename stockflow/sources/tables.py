@@ -25,12 +25,21 @@ class TableSpec:
     schema: T.StructType
     required: tuple[str, ...]
     key: str | None = None
+    # Rules for stored values: allowed codes, columns that may not be blank,
+    # the most characters of a text and the lowest number.
     enums: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    filled: tuple[str, ...] = ()
+    max_chars: dict[str, int] = field(default_factory=dict)
+    lowest: dict[str, int] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def has_rules(self) -> bool:
+        return bool(self.enums or self.filled or self.max_chars or self.lowest)
+
 
 def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in cols])
@@ -48,17 +57,21 @@ SPECS: dict[str, TableSpec] = {
             "products",
             _schema(("id", LONG), ("name", STR), ("price", MONEY), ("cost", MONEY), ("stock", LONG),
                     ("category", STR), ("barcode", STR), ("created_at", TS)),
-            ("id", "name", "price"), "id"),
+            ("id", "name", "price"), "id",
+            filled=("name",), max_chars={"name": 50, "category": 30, "barcode": 50}),
         TableSpec(
             "customers",
             _schema(("id", LONG), ("name", STR), ("phone", STR), ("email", STR), ("address", STR),
                     ("points", LONG), ("created_at", TS)),
-            ("id", "name"), "id"),
+            ("id", "name"), "id",
+            filled=("name", "phone"), max_chars={"name": 50, "phone": 20, "email": 50}),
         TableSpec(
             "suppliers",
             _schema(("id", LONG), ("name", STR), ("contact_person", STR), ("phone", STR), ("email", STR),
                     ("address", STR), ("created_at", TS), ("updated_at", TS)),
-            ("id", "name"), "id"),
+            ("id", "name"), "id",
+            filled=("name",),
+            max_chars={"name": 100, "contact_person": 100, "phone": 20, "email": 100, "address": 255}),
         TableSpec(
             "inventory",
             _schema(("product_id", LONG), ("quantity", LONG), ("min_stock_level", LONG),
@@ -79,22 +92,24 @@ SPECS: dict[str, TableSpec] = {
             "stock_in",
             _schema(("id", LONG), ("supplier_id", LONG), ("reference_no", STR), ("total_amount", MONEY),
                     ("notes", STR), ("status", STR), ("created_at", TS), ("completed_at", TS)),
-            ("id",), "id", {"status": DOC_STATUSES}),
+            ("id",), "id", {"status": DOC_STATUSES}, max_chars={"reference_no": 50}),
         TableSpec(
             "stock_in_items",
             _schema(("id", LONG), ("stock_in_id", LONG), ("product_id", LONG), ("quantity", LONG),
                     ("cost_price", MONEY), ("total_cost", MONEY), ("notes", STR)),
-            ("id", "stock_in_id", "product_id", "quantity", "cost_price", "total_cost"), "id"),
+            ("id", "stock_in_id", "product_id", "quantity", "cost_price", "total_cost"), "id",
+            max_chars={"notes": 255}),
         TableSpec(
             "stock_out",
             _schema(("id", LONG), ("reference_no", STR), ("reason", STR), ("notes", STR),
                     ("created_at", TS), ("created_by", STR)),
-            ("id", "reason"), "id", {"reason": ISSUE_REASONS}),
+            ("id", "reason"), "id", {"reason": ISSUE_REASONS}, max_chars={"reference_no": 50, "created_by": 50}),
         TableSpec(
             "stock_out_items",
             _schema(("id", LONG), ("stock_out_id", LONG), ("product_id", LONG), ("quantity", LONG),
                     ("notes", STR)),
-            ("id", "stock_out_id", "product_id", "quantity"), "id"),
+            ("id", "stock_out_id", "product_id", "quantity"), "id",
+            max_chars={"notes": 255}),
         TableSpec(
             "status_changes",
             _schema(("seq", LONG), ("doc_type", STR), ("doc_id", LONG), ("status", STR), ("created_at", TS)),
@@ -103,7 +118,8 @@ SPECS: dict[str, TableSpec] = {
             "stock_counts",
             _schema(("seq", LONG), ("product_id", LONG), ("quantity", LONG), ("notes", STR),
                     ("created_at", TS)),
-            ("seq", "product_id", "created_at")),
+            ("seq", "product_id", "created_at"),
+            filled=("quantity", "notes"), lowest={"quantity": 0}),
     ]
 }
 

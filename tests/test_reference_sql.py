@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from stockflow.plans import lookups, masterdata, stock_views
+from stockflow.plans import lookups, masterdata, reports, stock_views
 from stockflow.sources.tables import SHOP_TABLES
 
 PAIRS = {
@@ -47,6 +47,8 @@ PAIRS = {
     "delete_cancelled_receipts": (masterdata.delete_cancelled_receipts, masterdata.DELETE_CANCELLED_RECEIPTS_SQL),
     "price_labels": (masterdata.price_labels, masterdata.PRICE_LABELS_SQL),
     "orphan_rows": (masterdata.orphan_rows, masterdata.ORPHAN_ROWS_SQL),
+    "products_bought_together": (reports.products_bought_together, reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "plan_purchases": (reports.plan_purchases, reports.PLAN_PURCHASES_SQL),
 }
 
 
