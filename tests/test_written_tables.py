@@ -1,10 +1,14 @@
 """Tables that jobs write, read back by value."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from stockflow.functions.ids import assign_ids
+from stockflow.plans.orders import place_orders
 from stockflow.plans.publish import publish_placed_orders
+from stockflow.plans.written import document_statuses, placed_order_rows
 from stockflow.sources.tables import read_table
 
 
@@ -39,3 +43,34 @@ def test_ids_are_balanced_with_nulls_and_outliers(spark):
     expected = sorted(((r.k is not None, r.k or 0, r.tie) for r in rows.collect()))
     got = [(r.k is not None, r.k or 0, r.tie) for r in numbered.orderBy("n").collect()]
     assert got == expected and numbered.agg(F.max("n")).first()[0] == len(expected)
+
+
+def test_rows_of_placed_orders_agree(spark, small_dir):
+    rows = {}
+    for r in placed_order_rows(spark, small_dir).collect():
+        rows.setdefault(r.table_name, {})[r.row_id] = r
+    accepted = {r.order_id: (r.total_amount, r.final_amount) for r in place_orders(spark, small_dir).where("accepted").collect()}
+    assert {i: (r.amount, r.final_amount) for i, r in rows["sales_orders"].items()} == accepted
+    left = {r.product_id: r.quantity for r in read_table(spark, small_dir, "inventory").collect()}
+    lines, logs = rows["sales_order_items"], rows["inventory_logs"]
+    assert lines.keys() == logs.keys()
+    times = {r.id: r.created_at for r in read_table(spark, small_dir, "sales_orders").collect()}
+    for log in sorted(logs.values(), key=lambda r: (times[r.order_id], r.order_id)):
+        assert (log.before_quantity, log.after_quantity) == (left[log.product_id], left[log.product_id] - log.quantity)
+        left[log.product_id] = log.after_quantity
+    assert {i: r.quantity for i, r in rows["inventory"].items()} == left
+
+
+def test_statuses_after_changes_one_by_one(spark, odd_dir):
+    stored = {("sales_order", r.id): (r.status, None) for r in read_table(spark, odd_dir, "sales_orders").collect()}
+    stored |= {("stock_in", r.id): (r.status, r.completed_at) for r in read_table(spark, odd_dir, "stock_in").collect()}
+    changes = set(read_table(spark, odd_dir, "status_changes").collect())
+    shared = {x for x, n in Counter(r.seq for r in changes).items() if n > 1}
+    for r in sorted(changes, key=lambda r: (r.created_at, r.seq)):
+        key, new = (r.doc_type, r.doc_id), (r.status or "").strip().lower()
+        if r.seq in shared or key not in stored or new not in ("pending", "completed", "cancelled"):
+            continue
+        status, done = stored[key]
+        if new != status and not (status == "cancelled" and r.doc_type == "sales_order"):
+            stored[key] = new, r.created_at if (r.doc_type, new) == ("stock_in", "completed") else done
+    assert {(r.doc_type, r.doc_id): (r.status, r.completed_at) for r in document_statuses(spark, odd_dir).collect()} == stored
