@@ -13,6 +13,7 @@ two neighbours, merged on their own, stay the same two pieces.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -252,6 +253,9 @@ _ENCODERS: dict[int, Encoder] = {}
 def worker_encoder(shared) -> Encoder:
     """The encoder of this Python worker, kept from task to task."""
     if shared.value is not getattr(_ENCODERS.get(0), "model", None):
+        # An encoder's cache refers back to it, so only a collection frees the old one.
+        _ENCODERS.clear()
+        gc.collect()
         _ENCODERS[0] = Encoder(shared.value)
     return _ENCODERS[0]
 

@@ -2,7 +2,9 @@
 
 import os
 import random
+import weakref
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -88,3 +90,11 @@ def test_ids_of_slices_equal_whole_texts():
     library = Tokenizer.from_str(definition)
     for text, found in zip(texts.to_pylist(), ids.to_pylist(), strict=True):
         assert np.frombuffer(found, "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_a_worker_keeps_one_encoder():
+    def encoder():
+        return pieces.worker_encoder(SimpleNamespace(value=pieces.PieceModel({"a": 0}, {"a": 0.0}, [b"a"], None, 1, False)))
+
+    first = weakref.ref(encoder())
+    assert encoder() is not None and first() is None
