@@ -82,17 +82,21 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compute, schema)
 
 
-def boilerplate_share(docs: DataFrame, host: str, max_docs_per_host: int) -> DataFrame:
+def boilerplate_share(docs: DataFrame, host: str, max_host_share: float, min_docs: int) -> DataFrame:
     """``doc_id`` and ``lost``: the share of its characters that stand in frequent lines.
 
-    A line is frequent if more than ``max_docs_per_host`` documents of a host
-    hold it. Copies of one text count as one document: they are for
+    A line is frequent if at least ``min_docs`` documents of a host hold it and
+    they are more than ``max_host_share`` of the host's documents, so the verdict
+    doesn't depend on how much of a host was collected. Copies of one text count as one document: they are for
     deduplication to judge. A frequent line stays in the first document of the
     host, so no passage is lost altogether. Documents without frequent lines are
     left out.
     """
     staged = StagedTables(docs.sparkSession, "line-quality")
-    lines = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("content"), F.explode(split_lines(F.col("text"))).alias("line"))
+    name = F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
+    # Stored, so that its size is known and a short list of hosts is broadcast.
+    hosts = staged.write(docs.groupBy(name).agg(F.count_distinct("doc_id").alias("host_docs")))
+    lines = docs.select("doc_id", name, F.xxhash64("text").alias("content"), F.explode(split_lines(F.col("text"))).alias("line"))
     lines = lines.select("doc_id", "host", "content", line_key(F.col("line")).alias("key")).where("key <> ''")
     lines = staged.write(lines.select("doc_id", "host", "content", *digest_pair(F.col("key")), F.char_length("key").alias("chars")))
     frequent = (
@@ -100,7 +104,9 @@ def boilerplate_share(docs: DataFrame, host: str, max_docs_per_host: int) -> Dat
         .agg(F.min("doc_id").alias("first_id"))
         .groupBy(*LINE)
         .agg(F.count("*").alias("n_docs"), F.min("first_id").alias("first_id"))
-        .where(F.col("n_docs") > max_docs_per_host)
+        .where(F.col("n_docs") >= min_docs)
+        .join(hosts, "host")
+        .where(F.col("n_docs") > max_host_share * F.col("host_docs"))
     )
     frequent = staged.write(frequent.select(*LINE, "first_id"))
     removed = lines.join(frequent, LINE).where("doc_id <> first_id").groupBy("doc_id").agg(F.sum("chars").alias("removed"))
@@ -113,7 +119,8 @@ def judge_documents(
     host: str = "source",
     min_words: int = 50,
     max_repeated_percent: int = 50,
-    max_docs_per_host: int = 100,
+    max_host_share: float = 0.05,
+    min_docs: int = 5,
     max_lost: float = 0.5,
 ) -> DataFrame:
     """Counts and a verdict for every document.
@@ -125,7 +132,7 @@ def judge_documents(
     and fail. A NULL host is a host of its own. Rows that repeat an id share its
     ``lost``; other columns are ignored; an empty table gives an empty result.
     """
-    rows = count_words(docs).join(boilerplate_share(docs, host, max_docs_per_host), "doc_id", "left")
+    rows = count_words(docs).join(boilerplate_share(docs, host, max_host_share, min_docs), "doc_id", "left")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     lost = F.coalesce("lost", F.lit(0.0))
     return rows.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (lost <= max_lost)).alias("kept"), lost.alias("lost"))

@@ -50,12 +50,23 @@ def test_lines_frequent_on_a_host_are_removed(documents):
     random.seed(3)
     menu = sentence(60)
     texts = [f"{menu}\n{sentence(20)}" for _ in range(8)] + [f"{menu}\n{sentence(200)}", sentence(70), None, "", "a b c " * 30]
-    rows = {r.doc_id: r for r in line_quality.judge_documents(documents(texts), max_docs_per_host=5).collect()}
+    rows = {r.doc_id: r for r in line_quality.judge_documents(documents(texts)).collect()}
     assert [rows[k].kept for k in range(1, 14)] == [True] + [False] * 7 + [True, True, False, False, False]
     last = rows[13]
     assert (last.n_words, last.word_chars, last.n_repeat_words, last.base_failed) == (90, 90, 90, True)
 
 
+def test_frequent_lines_are_judged_by_their_share_of_a_host(documents):
+    random.seed(4)
+    menu, rare = sentence(60), sentence(60)
+    small = [f"{menu}\n{sentence(50)}" for _ in range(6)] + [sentence(70) for _ in range(14)]
+    large = [f"{menu}\n{sentence(50)}" for _ in range(60)] + [f"{rare}\n{sentence(50)}" for _ in range(20)] + [sentence(70) for _ in range(520)]
+    docs = documents(small + large).withColumn("source", F.when(F.col("doc_id") <= len(small), "small").otherwise("large"))
+    rejected = {r.doc_id for r in line_quality.judge_documents(docs).where("not kept").collect()}
+    # The first document of each host keeps the line.
+    assert rejected == {*range(2, 7), *range(22, 81)}
+
+
 def test_pseudonyms_keep_formats_and_links(documents):
     texts = ["card 4111 1111 1111 1111", "paid by 4111111111111111.", "mail a.b@c.example.com", "ip 10.1.2.3.", "born 1985-02-28", "+1 (017) 555-7713", None, "", "version 4.0 of 1999"]
     found = [r.text for r in pii.pseudonymise(documents(texts), "key").orderBy("doc_id").collect()]
