@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.text import digest_pair, line_key, split_lines
+from stockflow.llm.text import BLANKS, digest_pair, line_key, split_lines
 from stockflow.llm.words import Words, slices, split_words, sum_by_text
 from stockflow.session import StagedTables, ship_package
 
@@ -68,22 +68,31 @@ def text_counts(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts named in ``COUNTS``, over whole texts."""
-    ship_package(docs.sparkSession)
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                counts = [pa.array(x, pa.int64()) for x in text_counts(part.column("text"))]
-                yield pa.record_batch([part.column("doc_id"), *counts], ["doc_id", *COUNTS])
-
-    schema = "doc_id bigint, " + ", ".join(f"{name} bigint" for name in COUNTS)
-    return docs.select("doc_id", "text").mapInArrow(compute, schema)
+def remove_lines(texts: pa.Array, removed: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts without the lines at the positions in ``removed``, and the share of characters lost.
 
-
-def boilerplate_share(docs: DataFrame, host: str, max_host_share: float, min_docs: int) -> DataFrame:
-    """``doc_id`` and ``lost``: the share of its characters that stand in frequent lines.
+    Positions count from 0; NULL there leaves the text as it is. White space at
+    the ends of lines doesn't count as characters.
+    """
+    lost, chosen = np.zeros(len(texts)), removed.is_valid()
+    if not chosen.true_count:
+        return texts, lost
+    lists = pc.split_pattern(texts.filter(chosen), "\n")
+    lines, starts = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    positions = removed.filter(chosen)
+    gone = np.repeat(starts[:-1], pc.list_value_length(positions).to_numpy()) + positions.flatten().to_numpy()
+    stays = np.ones(len(lines), dtype=bool)
+    stays[gone] = False
+    chars = pc.utf8_length(pc.utf8_trim(lines, characters=BLANKS)).to_numpy()
+    before, left = (np.concatenate([[0], np.cumsum(x)]) for x in (chars, stays))
+    removed_before = np.concatenate([[0], np.cumsum(chars * ~stays)])
+    lost[chosen.to_numpy(zero_copy_only=False)] = np.diff(removed_before[starts]) / np.maximum(1, np.diff(before[starts]))
+    rest = pa.ListArray.from_arrays(pa.array(left[starts], pa.int32()), lines.filter(pa.array(stays)))
+    return pc.replace_with_mask(texts, chosen, pc.binary_join(rest, "\n")), lost
+
+
+def frequent_lines(docs: DataFrame, host: str, max_host_share: float, min_docs: int) -> DataFrame:
+    """``doc_id``, ``content`` (a hash of the text) and ``removed``: the positions of its frequent lines.
 
     A line is frequent if at least ``min_docs`` documents of a host hold it and
     they are more than ``max_host_share`` of the host's documents, so the verdict
@@ -96,9 +105,9 @@ def boilerplate_share(docs: DataFrame, host: str, max_host_share: float, min_doc
     name = F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
     # Stored, so that its size is known and a short list of hosts is broadcast.
     hosts = staged.write(docs.groupBy(name).agg(F.count_distinct("doc_id").alias("host_docs")))
-    lines = docs.select("doc_id", name, F.xxhash64("text").alias("content"), F.explode(split_lines(F.col("text"))).alias("line"))
-    lines = lines.select("doc_id", "host", "content", line_key(F.col("line")).alias("key")).where("key <> ''")
-    lines = staged.write(lines.select("doc_id", "host", "content", *digest_pair(F.col("key")), F.char_length("key").alias("chars")))
+    lines = docs.select("doc_id", name, F.xxhash64("text").alias("content"), F.posexplode(split_lines(F.col("text"))).alias("at", "line"))
+    lines = lines.select("doc_id", "host", "content", "at", line_key(F.col("line")).alias("key")).where("key <> ''")
+    lines = staged.write(lines.select("doc_id", "host", "content", "at", *digest_pair(F.col("key"))))
     frequent = (
         lines.groupBy(*LINE, "content")
         .agg(F.min("doc_id").alias("first_id"))
@@ -109,9 +118,23 @@ def boilerplate_share(docs: DataFrame, host: str, max_host_share: float, min_doc
         .where(F.col("n_docs") > max_host_share * F.col("host_docs"))
     )
     frequent = staged.write(frequent.select(*LINE, "first_id"))
-    removed = lines.join(frequent, LINE).where("doc_id <> first_id").groupBy("doc_id").agg(F.sum("chars").alias("removed"))
-    total = lines.groupBy("doc_id").agg(F.sum("chars").alias("chars"))
-    return total.join(removed, "doc_id").select("doc_id", (F.col("removed") / F.col("chars")).alias("lost"))
+    found = lines.join(frequent, LINE).where("doc_id <> first_id")
+    return staged.write(found.groupBy("doc_id", "content").agg(F.collect_set("at").alias("removed")))
+
+
+def remove_and_count(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` without the lines in ``removed``, ``lost``, and the counts named in ``COUNTS`` for what is left."""
+    ship_package(docs.sparkSession)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts, lost = remove_lines(part.column("text"), part.column("removed"))
+                counts = [pa.array(x, pa.int64()) for x in text_counts(texts)]
+                yield pa.record_batch([part.column("doc_id"), texts, pa.array(lost), *counts], ["doc_id", "text", "lost", *COUNTS])
+
+    schema = "doc_id bigint, text string, lost double, " + ", ".join(f"{name} bigint" for name in COUNTS)
+    return docs.select("doc_id", "text", "removed").mapInArrow(compute, schema)
 
 
 def judge_documents(
@@ -123,16 +146,18 @@ def judge_documents(
     min_docs: int = 5,
     max_lost: float = 0.5,
 ) -> DataFrame:
-    """Counts and a verdict for every document.
+    """Every document without its frequent lines, with counts and a verdict.
 
-    Returns ``doc_id``, the counts, ``base_failed`` (fewer than ``min_words``
+    Returns ``doc_id``, ``text`` without the frequent lines, the counts for that
+    text, ``base_failed`` (fewer than ``min_words``
     words, or more than ``max_repeated_percent`` of them in repeated windows),
-    ``lost`` and ``kept``: false if the base rules fail or if frequent lines hold
-    more than ``max_lost`` of the characters. NULL and empty texts have no words
-    and fail. A NULL host is a host of its own. Rows that repeat an id share its
-    ``lost``; other columns are ignored; an empty table gives an empty result.
+    ``kept`` and ``lost``: the share of its characters that stood in frequent
+    lines. A document isn't kept if the base rules fail or if it lost more than
+    ``max_lost``. NULL and empty texts have no words
+    and fail. A NULL host is a host of its own. Other columns are ignored; an empty table gives an empty result.
     """
-    rows = count_words(docs).join(boilerplate_share(docs, host, max_host_share, min_docs), "doc_id", "left")
+    removed = frequent_lines(docs, host, max_host_share, min_docs)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+    rows = remove_and_count(texts.join(removed, ["doc_id", "content"], "left"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    lost = F.coalesce("lost", F.lit(0.0))
-    return rows.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (lost <= max_lost)).alias("kept"), lost.alias("lost"))
+    return rows.select("doc_id", "text", *COUNTS, failed.alias("base_failed"), (~failed & (F.col("lost") <= max_lost)).alias("kept"), "lost")

@@ -52,8 +52,9 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and quality verdict of every document."""
-    return line_quality.judge_documents(_table(spark, folder, "documents"))
+    """Counts and quality verdict of every document without its frequent lines, and a digest of that text."""
+    rows = line_quality.judge_documents(_table(spark, folder, "documents"))
+    return rows.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:

@@ -54,6 +54,8 @@ def test_lines_frequent_on_a_host_are_removed(documents):
     assert [rows[k].kept for k in range(1, 14)] == [True] + [False] * 7 + [True, True, False, False, False]
     last = rows[13]
     assert (last.n_words, last.word_chars, last.n_repeat_words, last.base_failed) == (90, 90, 90, True)
+    assert rows[1].text == texts[0] and [rows[k].text for k in range(2, 10)] == [x.split("\n")[1] for x in texts[1:9]]
+    assert [rows[k].text for k in range(10, 14)] == texts[9:] and rows[9].n_words == 200
 
 
 def test_frequent_lines_are_judged_by_their_share_of_a_host(documents):
