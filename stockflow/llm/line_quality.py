@@ -96,8 +96,8 @@ def frequent_lines(docs: DataFrame, host: str, max_host_share: float, min_docs:
 
     A line is frequent if at least ``min_docs`` documents of a host hold it and
     they are more than ``max_host_share`` of the host's documents, so the verdict
-    doesn't depend on how much of a host was collected. Copies of one text count as one document: they are for
-    deduplication to judge. A frequent line stays in the first document of the
+    doesn't depend on how much of a host was collected. Copies of one text count
+    as often as they occur. A frequent line stays in the first document of the
     host, so no passage is lost altogether. Documents without frequent lines are
     left out.
     """
@@ -109,10 +109,10 @@ def frequent_lines(docs: DataFrame, host: str, max_host_share: float, min_docs:
     lines = lines.select("doc_id", "host", "content", "at", line_key(F.col("line")).alias("key")).where("key <> ''")
     lines = staged.write(lines.select("doc_id", "host", "content", "at", *digest_pair(F.col("key"))))
     frequent = (
-        lines.groupBy(*LINE, "content")
-        .agg(F.min("doc_id").alias("first_id"))
+        lines.select(*LINE, "doc_id")
+        .distinct()
         .groupBy(*LINE)
-        .agg(F.count("*").alias("n_docs"), F.min("first_id").alias("first_id"))
+        .agg(F.count("doc_id").alias("n_docs"), F.min("doc_id").alias("first_id"))
         .where(F.col("n_docs") >= min_docs)
         .join(hosts, "host")
         .where(F.col("n_docs") > max_host_share * F.col("host_docs"))
@@ -158,6 +158,7 @@ def judge_documents(
     """
     removed = frequent_lines(docs, host, max_host_share, min_docs)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    rows = remove_and_count(texts.join(removed, ["doc_id", "content"], "left"))
+    # The removed lines grow with the corpus, so they are never broadcast; texts are dealt but not sorted.
+    rows = remove_and_count(texts.join(removed.hint("shuffle_hash"), ["doc_id", "content"], "left"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return rows.select("doc_id", "text", *COUNTS, failed.alias("base_failed"), (~failed & (F.col("lost") <= max_lost)).alias("kept"), "lost")

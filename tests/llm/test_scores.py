@@ -69,6 +69,13 @@ def test_frequent_lines_are_judged_by_their_share_of_a_host(documents):
     assert rejected == {*range(2, 7), *range(22, 81)}
 
 
+def test_copies_of_a_page_count_as_documents(documents):
+    random.seed(5)
+    texts = [sentence(80)] * 10 + [sentence(70) for _ in range(20)]
+    kept = {r.doc_id for r in line_quality.judge_documents(documents(texts)).where("kept").collect()}
+    assert kept == {1, *range(11, 31)}
+
+
 def test_pseudonyms_keep_formats_and_links(documents):
     texts = ["card 4111 1111 1111 1111", "paid by 4111111111111111.", "mail a.b@c.example.com", "ip 10.1.2.3.", "born 1985-02-28", "+1 (017) 555-7713", None, "", "version 4.0 of 1999"]
     found = [r.text for r in pii.pseudonymise(documents(texts), "key").orderBy("doc_id").collect()]
