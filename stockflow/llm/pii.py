@@ -22,11 +22,15 @@ ACCESS_KEY = r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 LOCAL_DATE = r"(?<![0-9./])[0-9]{2}([./])[0-9]{2}\1[0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+# Groups of digits with 13 or more in all. A short group that begins a date, an amount or an address isn't part of them.
+NUMBERS = r"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){12})[0-9]++(?:[ -](?![0-9]{1,3}[./][0-9])[0-9]++)*+"
+# Cards that stand among other numbers: in one piece, or in the groups that issuers print.
+CARD = r"(?<![0-9])(?:[0-9]{13,19}|(?=[3-6]|2[2-7])(?:(?:[0-9]{4}[ -]){4}[0-9]{3}(?![ -]?[0-9])|(?:[0-9]{4}[ -]){3}[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}))(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])|(?<![0-9(])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 # The first pattern that fits a place decides.
-PERSONAL = "|".join([EMAIL, ACCESS_KEY, ADDRESS, ISO_DATE, LOCAL_DATE.replace(r"\1", r"[./]"), CARD, SOCIAL, PHONE])
+PERSONAL = "|".join([EMAIL, ACCESS_KEY, ADDRESS, ISO_DATE, LOCAL_DATE.replace(r"\1", r"[./]"), NUMBERS, SOCIAL, PHONE])
+AMONG_NUMBERS = "|".join([ISO_DATE, CARD, SOCIAL, PHONE])
 ROUNDS = 8
 
 
@@ -126,34 +130,80 @@ def permute_address(address: Column, key: str) -> Column:
     )
 
 
+def is_card(found: Column) -> Column:
+    """Whether a text has the 13 to 19 digits of a card number and a fitting check digit."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    fits = let(digits, lambda x: (luhn_sum(F.substring(x, F.lit(1), F.length(x) - 1)) + F.substring(x, -1, 1).cast("int")) % 10 == 0)
+    return F.when(F.length(digits).between(13, 19), fits).otherwise(False)
+
+
+def permute_number(found: Column, key: str) -> Column:
+    """The text with its digits permuted and its layout kept."""
+    digits = permute_digits(F.regexp_replace(found, "[^0-9]", ""), key)
+    return let(digits, lambda new: fill_layout(found, new))
+
+
+def permute_iso_date(found: Column, key: str) -> Column:
+    """Another date in place of a valid one; NULL for others."""
+    return F.date_format(permute_date(F.try_to_date(found, "yyyy-MM-dd"), key), "yyyy-MM-dd")
+
+
+def permute_local_date(found: Column, key: str) -> Column:
+    """Another date in place of a valid one, be it day or month first; NULL for others."""
+    formats = ("dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
+    return F.coalesce(*[F.date_format(permute_date(F.try_to_date(found, x), key), x) for x in formats])
+
+
+def permute_phone(found: Column, key: str) -> Column:
+    """Another phone or social security number; a country code stays."""
+    country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    return F.concat(country, permute_number(F.substring(found, F.length(country) + 1, F.length(found)), key))
+
+
+def replace_matches(text: Column, pattern: str, use: Callable[[Column], Column]) -> Column:
+    """The text with ``use(match)`` in place of every match."""
+    between = F.split(text, pattern, -1)
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), use)
+    return F.array_join(F.flatten(F.zip_with(between, found, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+
+def mask_numbers(found: Column, key: str) -> Column:
+    """Groups of digits with a pseudonym for the card, or for the personal numbers among them."""
+
+    def mask(x: Column) -> Column:
+        # A card may be followed by its three-digit security code.
+        card = F.regexp_extract(x, "^(?:[0-9]{4}[ -]){3}[0-9]{4}(?=[ -])", 0)
+        return (
+            F.when(is_card(x), permute_number(x, key))
+            .when(is_card(card), F.concat(permute_number(card, key), F.substring(x, F.length(card) + 1, F.length(x))))
+            .when(x.rlike(f"^(?:{ISO_DATE})$"), F.coalesce(permute_iso_date(x, key), x))
+            .when(x.rlike(f"^(?:{SOCIAL}|{PHONE})$"), permute_phone(x, key))
+            .otherwise(x)
+        )
+
+    return F.when(is_card(found), permute_number(found, key)).otherwise(replace_matches(found, AMONG_NUMBERS, mask))
+
+
 def pseudonym(found: Column, key: str) -> Column:
-    """What replaces one match of ``PERSONAL``."""
+    """What replaces one match of ``PERSONAL``; numbers, dates and addresses that aren't valid stay."""
     digest = F.sha2(F.concat(F.lit(key), F.lower(found)), 256)
     long_digest = F.repeat(digest, F.ceil(F.length(found) / 64).cast("int"))
-    valid_address = found.rlike(f"^(?:{ADDRESS})$") & F.forall(F.split(found, "[.]"), lambda x: x.cast("int") <= 255)
-    iso = F.try_to_date(found, "yyyy-MM-dd")
-    local = F.try_to_date(F.translate(found, "/", "."), "dd.MM.yyyy")
-    other_date = F.date_format(permute_date(local, key), "dd.MM.yyyy")
-    # A country code stays; the number behind it is permuted.
-    country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    number = F.substring(found, F.length(country) + 1, F.length(found))
-    digits = permute_digits(F.regexp_replace(number, "[^0-9]", ""), key)
+    valid_address = F.forall(F.split(found, "[.]"), lambda x: x.cast("int") <= 255)
     return (
         F.when(found.contains("@"), F.concat(F.lit("user"), F.substring(digest, 1, 12), F.lit("@mail.invalid")))
         .when(found.rlike(f"^(?:{ACCESS_KEY})$"), F.substring(long_digest, F.lit(1), F.length(found)))
-        .when(valid_address, permute_address(found, key))
-        .when(iso.isNotNull(), F.date_format(permute_date(iso, key), "yyyy-MM-dd"))
-        .when(local.isNotNull(), F.when(found.contains("/"), F.translate(other_date, ".", "/")).otherwise(other_date))
-        .otherwise(F.concat(country, let(digits, lambda new: fill_layout(number, new))))
+        .when(found.rlike(f"^(?:{ADDRESS})$"), F.when(valid_address, permute_address(found, key)).otherwise(found))
+        .when(found.rlike(f"^(?:{ISO_DATE})$"), F.coalesce(permute_iso_date(found, key), found))
+        .when(found.rlike(f"^(?:{LOCAL_DATE})$"), F.coalesce(permute_local_date(found, key), found))
+        .when(found.rlike(f"^(?:{NUMBERS})$"), mask_numbers(found, key))
+        .otherwise(permute_phone(found, key))
     )
 
 
 def mask_personal(text: Column, key: str) -> Column:
     """The text with every match of ``PERSONAL`` replaced by its pseudonym."""
-    between = F.split(text, PERSONAL, -1)
-    found = F.transform(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), lambda x: pseudonym(x, key))
-    merged = F.flatten(F.zip_with(between, found, lambda a, b: F.array(a, F.coalesce(b, F.lit("")))))
-    return F.when(text.rlike("[0-9@]|AKIA|gh[pousr]_|sk-"), F.array_join(merged, "")).otherwise(text)
+    masked = replace_matches(text, PERSONAL, lambda x: pseudonym(x, key))
+    return F.when(text.rlike("[0-9@]|AKIA|gh[pousr]_|sk-"), masked).otherwise(text)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -161,8 +211,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     ``key`` must be secret and the same for all texts whose links should
     survive. Replaced are e-mail addresses, network addresses, dates, card,
-    account, social security and phone numbers, and access keys. What has the form of a
-    date or address but isn't valid is permuted digit by digit. NULL stays NULL
+    social security and phone numbers, and access keys. What has the form of a
+    card number, date or address but isn't valid stays as it is. NULL stays NULL
     and empty texts stay empty; equal texts stay equal.
     """
     return docs.withColumn("text", mask_personal(F.col("text"), key))

@@ -87,6 +87,17 @@ def test_pseudonyms_keep_formats_and_links(documents):
     assert found[6:] == texts[6:]
 
 
+def test_only_valid_numbers_are_replaced(documents):
+    same = ["no 4111 1111 1111 1112", "isbn 9783161484101", "2001-2002 2003-2004", "1 2 3 4 5 6 7 8 9 10 11 12 13", "on 2001-13-40", "at 999.1.2.3", "31.02.2001", "1 2 " * 5000]
+    card = "4111 1111 1111 1111"
+    among = [f"{card} 12/27", f"7 {card} 555-123-4567", f"555-123-4567 555-123-4568 {card}", f"{card} 123", "12/31/1999"]
+    found = [r.text for r in pii.pseudonymise(documents(same + among), "key").orderBy("doc_id").collect()]
+    assert found[: len(same)] == same
+    found = found[len(same) :]
+    assert not any(x in text for text in found for x in (card, "555-123", "12/31/1999")) and found[0].endswith(" 12/27")
+    assert found[0][:19] == found[1][2:21] == found[2][-19:]
+
+
 def test_permutation_is_one_to_one(spark):
     size = [F.lit(x).cast("bigint") for x in (12, 25)]
     values = [r[0] for r in spark.range(300).select(pii.permute(F.col("id"), *size, "key")).collect()]
