@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ACCESS_KEY = r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,}+)(?![0-9A-Za-z])"
+# Length of an account number (IBAN) by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = (
+    "(?<![0-9A-Za-z])(?i:"
+    + "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:[ -]?[0-9A-Z]){{{length - 4}}}" for length, names in IBAN_LENGTHS.items())
+    + ")(?![0-9A-Za-z])"
+)
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 LOCAL_DATE = r"(?<![0-9./])[0-9]{2}([./])[0-9]{2}\1[0-9]{4}(?![0-9])"
@@ -29,7 +41,7 @@ CARD = r"(?<![0-9])(?:[0-9]{13,19}|(?=[3-6]|2[2-7])(?:(?:[0-9]{4}[ -]){4}[0-9]{3
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])|(?<![0-9(])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 # The first pattern that fits a place decides.
-PERSONAL = "|".join([EMAIL, ACCESS_KEY, ADDRESS, ISO_DATE, LOCAL_DATE.replace(r"\1", r"[./]"), NUMBERS, SOCIAL, PHONE])
+PERSONAL = "|".join([EMAIL, ACCESS_KEY, IBAN, ADDRESS, ISO_DATE, LOCAL_DATE.replace(r"\1", r"[./]"), NUMBERS, SOCIAL, PHONE])
 AMONG_NUMBERS = "|".join([ISO_DATE, CARD, SOCIAL, PHONE])
 ROUNDS = 8
 
@@ -39,11 +51,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def permute(value: Column, left: Column, right: Column, key: str) -> Column:
-    """A keyed permutation of the whole numbers below ``left * right``.
+def permute_pair(a: Column, b: Column, left: Column, right: Column, key: str) -> Column:
+    """A keyed permutation of the pairs ``a`` below ``left`` and ``b`` below ``right``.
 
-    An unbalanced Feistel network: the two digits of the number in mixed base
-    take turns at being shifted by a keyed digest of the other.
+    An unbalanced Feistel network: the two take turns at being shifted by a keyed
+    digest of the other.
     """
 
     def shift(half: Column, turn: Column, size: Column) -> Column:
@@ -58,8 +70,26 @@ def permute(value: Column, left: Column, right: Column, key: str) -> Column:
             F.when(odd, b).otherwise((b + shift(a, k, right)) % right).alias("b"),
         )
 
-    start = F.struct(F.floor(value / right).cast("bigint").alias("a"), (value % right).alias("b"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: s["a"] * right + s["b"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(a.alias("a"), b.alias("b")), turn)
+
+
+def permute(value: Column, left: Column, right: Column, key: str) -> Column:
+    """A keyed permutation of the whole numbers below ``left * right``."""
+    pair = permute_pair(F.floor(value / right).cast("bigint"), value % right, left, right, key)
+    return let(pair, lambda s: s["a"] * right + s["b"])
+
+
+def permute_string(digits: Column, key: str) -> Column:
+    """Another digit string of the same length (at most 36), a permutation of all of them."""
+    size = F.length(digits)
+    cut = F.floor(size / 2).cast("int")
+    # The zero in front stands for an empty half.
+    a, b = (F.concat(F.lit("0"), x).cast("bigint") for x in (F.substring(digits, F.lit(1), cut), F.substring(digits, cut + 1, size)))
+    left, right = (F.pow(F.lit(10.0), x).cast("bigint") for x in (cut, size - cut))
+    return let(
+        permute_pair(a, b, left, right, key),
+        lambda s: F.concat(F.lpad(s["a"].cast("string"), cut, F.lit("0")), F.lpad(s["b"].cast("string"), size - cut, F.lit("0"))),
+    )
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -82,17 +112,12 @@ def permute_digits(digits: Column, key: str) -> Column:
     checked = F.length(digits) >= 13
     last = F.substring(digits, -1, 1).cast("int")
 
-    def permuted(head: Column) -> Column:
-        size = F.length(head)
-        left, right = (F.pow(F.lit(10.0), x).cast("bigint") for x in (F.floor(size / 2), F.ceil(size / 2)))
-        return F.lpad(permute(head.cast("bigint"), left, right, key).cast("string"), size, F.lit("0"))
-
     def with_check(head: Column, new: Column) -> Column:
         check = (luhn_sum(head) - luhn_sum(new) + last + 10) % 10
         return F.when(checked, F.concat(new, check.cast("string"))).otherwise(new)
 
     head = F.substring(digits, F.lit(1), F.length(digits) - checked.cast("int"))
-    return let(head, lambda h: let(permuted(h), lambda new: with_check(h, new)))
+    return let(head, lambda h: let(permute_string(h, key), lambda new: with_check(h, new)))
 
 
 def fill_layout(layout: Column, digits: Column) -> Column:
@@ -160,6 +185,33 @@ def permute_phone(found: Column, key: str) -> Column:
     return F.concat(country, permute_number(F.substring(found, F.length(country) + 1, F.length(found)), key))
 
 
+def iban_check(country: Column, account: Column) -> Column:
+    """The two check digits of an IBAN; letters count as 10 to 35."""
+
+    def add(rest: Column, char: Column) -> Column:
+        code = F.ascii(char)
+        return F.when(code < 58, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), add)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
+def permute_iban(found: Column, key: str) -> Column:
+    """Another account number of the same country and layout in place of a valid one; NULL for others."""
+    plain = F.upper(F.regexp_replace(found, "[ -]", ""))
+    country, account = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+
+    def permuted(x: Column) -> Column:
+        return let(permute_string(F.regexp_replace(x, "[^0-9]", ""), key), lambda new: fill_layout(x, new))
+
+    def replaced(new: Column) -> Column:
+        digits = F.regexp_replace(F.concat(iban_check(country, new), new), "[^0-9]", "")
+        return let(digits, lambda x: fill_layout(found, x))
+
+    valid = F.substring(plain, 3, 2) == iban_check(country, account)
+    return F.when(valid, let(let(account, permuted), replaced))
+
+
 def replace_matches(text: Column, pattern: str, use: Callable[[Column], Column]) -> Column:
     """The text with ``use(match)`` in place of every match."""
     between = F.split(text, pattern, -1)
@@ -192,6 +244,7 @@ def pseudonym(found: Column, key: str) -> Column:
     return (
         F.when(found.contains("@"), F.concat(F.lit("user"), F.substring(digest, 1, 12), F.lit("@mail.invalid")))
         .when(found.rlike(f"^(?:{ACCESS_KEY})$"), F.substring(long_digest, F.lit(1), F.length(found)))
+        .when(found.rlike(f"^(?:{IBAN})$"), F.coalesce(permute_iban(found, key), mask_numbers(found, key)))
         .when(found.rlike(f"^(?:{ADDRESS})$"), F.when(valid_address, permute_address(found, key)).otherwise(found))
         .when(found.rlike(f"^(?:{ISO_DATE})$"), F.coalesce(permute_iso_date(found, key), found))
         .when(found.rlike(f"^(?:{LOCAL_DATE})$"), F.coalesce(permute_local_date(found, key), found))
@@ -211,7 +264,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     ``key`` must be secret and the same for all texts whose links should
     survive. Replaced are e-mail addresses, network addresses, dates, card,
-    social security and phone numbers, and access keys. What has the form of a
+    account (IBAN), social security and phone numbers, and access keys. What has the form of a
     card number, date or address but isn't valid stays as it is. NULL stays NULL
     and empty texts stay empty; equal texts stay equal.
     """

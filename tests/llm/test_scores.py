@@ -98,6 +98,16 @@ def test_only_valid_numbers_are_replaced(documents):
     assert found[0][:19] == found[1][2:21] == found[2][-19:]
 
 
+def test_account_numbers_stay_valid(documents):
+    ibans = ["DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR14 2004 1010 0505 0001 3M02 606", "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00", "DE88370400440532013000"]
+    found = [r.text.removesuffix(" PLN") for r in pii.pseudonymise(documents([f"{x} PLN" for x in ibans]), "key").orderBy("doc_id").collect()]
+    for old, new in zip(ibans[:5], found, strict=False):
+        plain = new.replace(" ", "")
+        assert new != old and [x.isdigit() for x in new] == [x.isdigit() for x in old] and new[:2] == old[:2]
+        assert int("".join(str(int(x, 36)) for x in plain[4:] + plain[:4])) % 97 == 1
+    assert found[4].replace(" ", "") == found[0] and found[5] == ibans[5]
+
+
 def test_permutation_is_one_to_one(spark):
     size = [F.lit(x).cast("bigint") for x in (12, 25)]
     values = [r[0] for r in spark.range(300).select(pii.permute(F.col("id"), *size, "key")).collect()]
