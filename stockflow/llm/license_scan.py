@@ -11,6 +11,7 @@ from SQL functions.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 
@@ -19,6 +20,13 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.text import ascii_lower, split_lines, whole
 
+GNU = "it under the terms of the GNU"
+FREE = "This program is free software: you can redistribute it and/or modify " + GNU
+LIBRARY = "This library is free software; you can redistribute it and/or modify " + GNU
+FOUNDATION = "License as published by the Free Software Foundation"
+LATER = "of the License, or (at your option) any later version"
+CREATIVE = "This work is licensed under a Creative Commons"
+
 # Notices that files carry, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": [
@@ -29,16 +37,46 @@ TEMPLATES = {
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
+    "GPL-2.0-only": [
+        "This work is licensed under the GNU General Public License, version 2",
+        f"{FREE} General Public License version 2 as published by the Free Software Foundation",
+    ],
+    "GPL-2.0-or-later": [f"{FREE} General Public {FOUNDATION}; either version 2 {LATER}"],
     "GPL-3.0-only": [
         "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        f"{FREE} General Public License version 3 as published by the Free Software Foundation",
+        f"{FREE} General Public {FOUNDATION}, version 3 of the License",
     ],
+    "GPL-3.0-or-later": [f"{FREE} General Public {FOUNDATION}, either version 3 {LATER}"],
+    "LGPL-2.0-or-later": [f"{LIBRARY} Library General Public {FOUNDATION}; either version 2 {LATER}"],
+    "LGPL-2.1-only": ["This work is licensed under the GNU Lesser General Public License, version 2.1"],
+    "LGPL-2.1-or-later": [f"{LIBRARY} Lesser General Public {FOUNDATION}; either version 2.1 {LATER}"],
+    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3"],
+    "LGPL-3.0-or-later": [f"{FREE} Lesser General Public {FOUNDATION}, either version 3 {LATER}"],
+    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3"],
+    "AGPL-3.0-or-later": [f"{FREE} Affero General Public {FOUNDATION}, either version 3 {LATER}"],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", f"{CREATIVE} Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", f"{CREATIVE} Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", f"{CREATIVE} Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", f"{CREATIVE} Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0", f"{CREATIVE} Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0", f"{CREATIVE} Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"],
 }
+# The BSD licences begin alike; their later clauses tell them apart.
+BINARY_CLAUSE = "(?i)binary[^a-z]+form[^a-z]+must[^a-z]+reproduce"
+NAME_CLAUSE = "(?i)endorse[^a-z]+or[^a-z]+promote"
 WORD = "[a-z0-9]+(?:[.][0-9]+)*"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([-.][\w.-]*)?$"
 
@@ -103,29 +141,31 @@ def find_notices(files: DataFrame, templates: dict[str, list[str]] | None = None
     vectors = _template_vectors(templates, weights)
     anchor = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, _anchors(vectors, threshold))) + r")(?![a-z0-9])"
     lines = split_lines(F.col("text"))
-    rows = files.where(F.col("text").rlike(anchor)).select("path", lines.alias("lines"))
-    passages = rows.select("path", "lines", F.explode(F.sequence(F.lit(1), F.size("lines"))).alias("at")).where(
+    two_clauses = F.col("text").rlike(BINARY_CLAUSE) & ~F.col("text").rlike(NAME_CLAUSE)
+    rows = files.where(F.col("text").rlike(anchor)).select("path", lines.alias("lines"), two_clauses.alias("two_clauses"))
+    passages = rows.select("path", "lines", "two_clauses", F.explode(F.sequence(F.lit(1), F.size("lines"))).alias("at")).where(
         F.element_at("lines", F.col("at")).rlike(anchor)
     )
     around = F.array(*[F.struct(F.lit(a).alias("before"), F.lit(b).alias("n")) for b in range(1, 5) for a in range(b)])
-    passages = passages.select("path", "lines", "at", F.inline(around)).where("at > before and at - before + n - 1 <= size(lines)")
+    passages = passages.select("path", "lines", "two_clauses", "at", F.inline(around)).where("at > before and at - before + n - 1 <= size(lines)")
     text = F.array_join(F.slice("lines", F.col("at") - F.col("before"), F.col("n")), " ")
-    passages = passages.select("path", words_of(text).alias("words")).distinct()
+    passages = passages.select("path", "two_clauses", words_of(text).alias("words")).distinct()
     # One row for each different word of a passage, then one sum for each template.
     table = F.create_map(*[x for word, weight in weights.items() for x in (F.lit(word), F.lit(weight))])
-    counted = passages.select("path", "words", F.explode(F.array_distinct("words")).alias("word"))
+    # Each word's weight in every template, so that one look-up serves them all.
+    by_word = {word: [vector.get(word, 0.0) for _, vector in vectors] for word in vocabulary}
+    entries = F.from_json(F.lit(json.dumps(by_word)), "map<string,array<double>>")
+    counted = passages.select("path", "two_clauses", "words", F.explode(F.array_distinct("words")).alias("word"))
     counted = counted.select(
-        "path", F.xxhash64("words").alias("passage"), "word",
+        "path", "two_clauses", F.xxhash64("words").alias("passage"), F.try_element_at(entries, F.col("word")).alias("entries"),
         (F.size(F.filter("words", lambda x: x == F.col("word"))) * F.coalesce(F.try_element_at(table, F.col("word")), F.lit(weights[""]))).alias("weight"),
     )
-    products = []
-    for k, (_, vector) in enumerate(vectors):
-        entries = F.create_map(*[x for word, weight in vector.items() for x in (F.lit(word), F.lit(weight))])
-        products.append(F.sum(F.col("weight") * F.coalesce(F.try_element_at(entries, F.col("word")), F.lit(0.0))).alias(f"product_{k}"))
-    scored = counted.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), *products)
+    products = [F.coalesce(F.sum(F.col("weight") * F.col("entries")[k]), F.lit(0.0)).alias(f"product_{k}") for k in range(len(vectors))]
+    scored = counted.groupBy("path", "two_clauses", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), *products)
     fits = [F.struct((F.col(f"product_{k}") / F.col("norm")).alias("similarity"), F.lit(-i).alias("order"), F.lit(name).alias("license")) for k, (i, name) in enumerate((sorted(templates).index(n), n) for n, _ in vectors)]
-    best = scored.groupBy("path").agg(F.max(F.greatest(*fits)).alias("best"))
-    return best.select("path", "best.license", "best.similarity").where(F.col("similarity") >= threshold)
+    best = scored.groupBy("path").agg(F.max(F.greatest(*fits)).alias("best"), F.max("two_clauses").alias("two_clauses"))
+    name = F.when((F.col("best.license") == "BSD-3-Clause") & F.col("two_clauses"), "BSD-2-Clause").otherwise(F.col("best.license"))
+    return best.select("path", name.alias("license"), "best.similarity").where(F.col("similarity") >= threshold)
 
 
 def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = 0.6) -> DataFrame:
