@@ -8,6 +8,7 @@ many of them, in a text of what length, make it toxic.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,15 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.deobfuscate import LETTERS, Restorer, fit_characters
+from stockflow.llm.deobfuscate import IMITATED, LETTERS, Restorer, fit_characters
 from stockflow.llm.words import Words, slices, split_words
 from stockflow.session import ship_package
 
 # Lengths of the word beginnings that are looked at; 0 is the whole word.
 BEGINNINGS = (0, 3, 4, 5, 6, 7, 8)
 EDGES = ".,;:!?\"'()[]{}<>#%&*|$~`-_"
-# A letter and, beside it or further on, a sign inside the word; or a letter three times.
-DISGUISED = "[a-zß-ÿ][^a-zß-ÿœ]+[a-zß-ÿ]|[0-9@$€][a-zß-ÿ]|[a-zß-ÿ][0-9@$€]|" + "|".join(f"{x}{{3}}" for x in LETTERS)
+# A sign that imitates a letter, any sign between letters, or a doubled letter.
+DISGUISED = "|".join(["[a-zß-ÿ][^a-zß-ÿœ]+[a-zß-ÿ]", *map(re.escape, IMITATED), *(x * 2 for x in LETTERS)])
 
 
 def plain_words(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -39,8 +40,11 @@ def plain_words(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.nda
     lower = pc.utf8_lower(words.vocabulary)
     stripped = pc.utf8_trim(lower, characters=EDGES)
     # "$tupid" loses its first letter when signs are stripped, so restoring starts from the whole word.
-    hidden = np.flatnonzero(pc.match_substring_regex(pc.utf8_rtrim(lower, characters=EDGES), DISGUISED).to_numpy(zero_copy_only=False))
+    hidden = np.flatnonzero(pc.match_substring_regex(lower, DISGUISED).to_numpy(zero_copy_only=False))
     restored = [restorer.restore(x) for x in lower.take(pa.array(hidden)).to_pylist()]
+    # Readings that only repeat the stripped word would count it twice.
+    new = np.array([x.strip(EDGES) != y for x, y in zip(restored, stripped.take(pa.array(hidden)).to_pylist(), strict=True)], dtype=bool)
+    hidden, restored = hidden[new], [x for x, other in zip(restored, new, strict=True) if other]
     place = np.full(len(lower), -1)
     place[hidden] = np.arange(len(hidden))
     again = np.flatnonzero(place[words.codes] >= 0)

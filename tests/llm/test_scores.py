@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stockflow.llm import license_scan, line_quality, pii, quality, toxicity
-from stockflow.llm.deobfuscate import fit_characters, restore
+from stockflow.llm.deobfuscate import Restorer, fit_characters, restore
 
 WORDS = "the of and river house walks green stone light under morning garden paper little north".split()
 
@@ -46,6 +47,16 @@ def test_disguised_insults_are_found(documents):
     assert toxicity.drop_toxic(docs, model).where("doc_id > 200").count() == 3
 
 
+def test_disguises_at_the_edges_are_found(documents):
+    random.seed(6)
+    texts = [sentence(40) + (" you ass idiot cunt stupid shit " if k % 4 == 0 else " ") + sentence(10) for k in range(200)]
+    restorer = Restorer(fit_characters(documents(texts)))
+    disguised = ["a$$", "@$$", "455", "!diot", "(unt", "stuupid", "shi+"]
+    owner, codes, vocabulary = toxicity.plain_words(pa.array(disguised), restorer)
+    read = [{vocabulary[int(c)].as_py() for c in codes[owner == k]} for k in range(len(disguised))]
+    assert all(word in found for word, found in zip("ass ass ass idiot cunt stupid shit".split(), read, strict=True)), read
+
+
 def test_lines_frequent_on_a_host_are_removed(documents):
     random.seed(3)
     menu = sentence(60)
