@@ -27,13 +27,13 @@ def report_frame(report: DataFrame) -> DataFrame:
 
 
 def export_inventory_csv(report: DataFrame, path: str, line_sep: str = "\n",
-                         single_file: bool = True) -> bool:
+                         single_file: bool = False) -> bool:
     """Write ``report`` as UTF-8 CSV below ``path``; False (and no write) when empty.
 
-    The emptiness test is a one-row probe. ``single_file`` sorts the rows by
-    product id into one part file, which suits reports meant for people; with
-    it off, the rows are range-partitioned by product id and each part file
-    carries the header, so large exports write in parallel.
+    The emptiness test is a one-row probe. The rows are range-partitioned by
+    product id and each part file carries the header, so large exports write in
+    parallel. ``single_file`` sorts them into one part file instead, which suits
+    short reports meant for people.
     """
     if report.isEmpty():
         return False

@@ -101,3 +101,16 @@ def test_csv_export_quotes_and_empty(spark):
     empty = os.path.join(tempfile.mkdtemp(prefix="stockflow-csv-"), "none")
     assert not export_inventory_csv(report.where("product_id < 0"), empty)
     assert not os.path.exists(empty)
+
+
+def test_csv_export_writes_in_parallel(spark):
+    report = spark.range(1000).selectExpr("id as product_id", "'x' as product_name", "1.00 as price", "'y' as category", "3L as current_stock", "'不足' as stock_status")
+    out = os.path.join(tempfile.mkdtemp(prefix="stockflow-csv-"), "report")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert export_inventory_csv(report, out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = [open(x, encoding="utf-8").read().splitlines() for x in sorted(glob.glob(f"{out}/part-*.csv"))]
+    assert len(parts) > 1 and all(x[0] == ",".join(REPORT_HEADER) for x in parts)
+    assert [int(line.split(",")[0]) for x in parts for line in x[1:]] == list(range(1000))
