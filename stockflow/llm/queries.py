@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import exact_dedup, line_dedup, line_quality, packing, pieces, pii, quality, simhash, toxicity
+from stockflow.llm import exact_dedup, line_dedup, line_quality, packing, pieces, pii, quality, search, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +87,8 @@ def digest_pieces(packed: DataFrame) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
     return digest_pieces(packing.pack_documents(_table(spark, folder, "documents")))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
