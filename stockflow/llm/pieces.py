@@ -13,11 +13,9 @@ two neighbours, merged on their own, stay the same two pieces.
 
 from __future__ import annotations
 
-import gc
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import chain
 from os.path import commonprefix
 
@@ -32,9 +30,10 @@ from stockflow.session import ship_package
 
 SPACE = "▁"
 UNKNOWN_COST = 10.0
-# Distinct words whose ids a task remembers.
-REMEMBERED = 350_000
+# About how many bytes of words and of tested pairs a task remembers, and what each entry takes besides its text.
+REMEMBERED, ENTRY = 100 << 20, 200
 
+EMPTY = pa.array([], pa.list_(pa.int32()))
 # The path to a boundary: its score, its last piece, and how far back pieces begin that may go on.
 Step = tuple[float, str, list[int]]
 START: Step = (0.0, "", [])
@@ -93,12 +92,18 @@ class PieceModel:
 
 
 class Encoder(dict):
-    """Encodes texts and remembers the ids of words and their parts."""
+    """Encodes texts and remembers the ids of words and their parts.
+
+    It lives as long as a task does. Nothing in it refers back to it, so its memory is
+    free as soon as the task ends.
+    """
 
     def __init__(self, model: PieceModel):
         super().__init__()
         self.model = model
-        self.stays = lru_cache(maxsize=200_000)(self._stays)
+        self.pairs: dict[tuple[str, str], bool] = {}
+        self.held = 0
+        self.spelled = {x: np.array([i], dtype="<i4").tobytes() for x, i in model.ids.items()}
         self.beginnings = {x[:n] for x in model.scores for n in range(1, len(x) + 1)}
         self.worst = min(model.scores.values(), default=0.0) - UNKNOWN_COST
 
@@ -115,8 +120,20 @@ class Encoder(dict):
                 return parts
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _stays(self, left: str, right: str) -> bool:
-        return self.merged(left + right) == [left, right]
+    def stays(self, left: str, right: str) -> bool:
+        """Whether two neighbouring pieces stay apart when their text is merged alone."""
+        found = self.pairs.get((left, right))
+        if found is None:
+            found = self.pairs[left, right] = self.merged(left + right) == [left, right]
+            self.held += ENTRY + len(left) + len(right)
+        return found
+
+    def forget(self) -> None:
+        """Empty the memory of words and pairs if it is full."""
+        if self.held > REMEMBERED:
+            self.clear()
+            self.pairs.clear()
+            self.held = 0
 
     def step(self, text: str, end: int, steps: list[Step]) -> Step:
         """The last piece on the best path to ``end``, given those to all earlier boundaries."""
@@ -163,7 +180,8 @@ class Encoder(dict):
             del steps[same + 1 :]
             for end in range(same + 1, len(word) + 1):
                 steps.append(self.step(word, end, steps))
-            self[word] = self._bytes(self._path(steps, len(word)))
+            found = self[word] = self._bytes(self._path(steps, len(word)))
+            self.held += ENTRY + len(word) + len(found)
             before = word
 
     def _path(self, steps: list[Step], end: int) -> list[str]:
@@ -174,12 +192,11 @@ class Encoder(dict):
         return path[::-1]
 
     def _bytes(self, pieces: Iterable[str]) -> bytes:
-        ids = []
-        for piece in pieces:
-            if piece in self.model.ids:
-                ids.append(self.model.ids[piece])
-            else:
-                ids += [self.model.byte_ids[b] for b in piece.encode()] if self.model.byte_ids else [self.model.unknown_id]
+        return b"".join([self.spelled.get(x) or self._unknown(x) for x in pieces])
+
+    def _unknown(self, piece: str) -> bytes:
+        """Ids of a character that no piece has: its bytes, or the unknown id."""
+        ids = [self.model.byte_ids[b] for b in piece.encode()] if self.model.byte_ids else [self.model.unknown_id]
         return np.array(ids, dtype="<i4").tobytes()
 
     def __missing__(self, text: str) -> bytes:
@@ -187,8 +204,7 @@ class Encoder(dict):
 
     def look_up(self, words: list[str]) -> list[bytes]:
         """Ids of words between spaces, each with the space in front of it, four bytes each."""
-        if len(self) > REMEMBERED:
-            self.clear()
+        self.forget()
         words = [SPACE + x for x in words]
         parts = {x: [y for part in WORDS.findall(x) for y in PARTS.split(part)] for x in words if x not in self}
         new = set(chain.from_iterable(parts.values())).difference(self)
@@ -227,6 +243,12 @@ def decode_array(ids: pa.Array, spelled: pa.Array) -> pa.Array:
     return pa.array([x.decode("utf-8", "replace").removeprefix(" ") for x in joined.to_pylist()], pa.string())
 
 
+def _encoded(texts: pa.Array, encoder: Encoder) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Slices of ``texts`` with their ids."""
+    for part in slices(pa.record_batch([texts], ["text"]), "text"):
+        yield part.column(0), encode_array(part.column(0), encoder)
+
+
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of each whole ``text``; all columns and rows stay.
 
@@ -239,27 +261,13 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = worker_encoder(shared)
+        encoder = Encoder(shared.value)
         for texts in batches:
-            for part in slices(pa.record_batch([texts], ["text"]), "text"):
-                yield encode_array(part.column(0), encoder)
+            yield pa.concat_arrays([EMPTY, *(ids for _, ids in _encoded(texts, encoder))])
 
     return docs.withColumn("ids", ids_of("text"))
 
 
-_ENCODERS: dict[int, Encoder] = {}
-
-
-def worker_encoder(shared) -> Encoder:
-    """The encoder of this Python worker, kept from task to task."""
-    if shared.value is not getattr(_ENCODERS.get(0), "model", None):
-        # An encoder's cache refers back to it, so only a collection frees the old one.
-        _ENCODERS.clear()
-        gc.collect()
-        _ENCODERS[0] = Encoder(shared.value)
-    return _ENCODERS[0]
-
-
 def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its column ``ids``; NULL ids give an empty text."""
     ship_package(encoded.sparkSession)
@@ -273,3 +281,26 @@ def decode_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
                 yield decode_array(ids.slice(begin, 500), spelled)
 
     return encoded.withColumn("decoded", text_of("ids"))
+
+
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``docs`` with ``ids`` as by :func:`encode_texts` and ``restored``: whether they decode to the text.
+
+    Both ways are gone in one step, so each core needs one Python process and no
+    decoded text leaves it. NULL counts as empty.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, spelled = Encoder(shared.value), pa.array(shared.value.spelled, pa.binary())
+        for texts in batches:
+            found, same = [EMPTY], [pa.array([], pa.bool_())]
+            for part, ids in _encoded(texts, encoder):
+                found.append(ids)
+                for begin in range(0, len(ids), 500):
+                    same.append(pc.equal(decode_array(ids.slice(begin, 500), spelled), pc.fill_null(part.slice(begin, 500), "")))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(found), pa.concat_arrays(same)], ["ids", "restored"])
+
+    return docs.withColumn("_pieces", both("text")).withColumns({"ids": F.col("_pieces.ids"), "restored": F.col("_pieces.restored")}).drop("_pieces")

@@ -1,14 +1,15 @@
 """Token operators against the public tokenizer libraries."""
 
+import gc
 import os
 import random
 import weakref
 from collections import defaultdict
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -92,9 +93,26 @@ def test_ids_of_slices_equal_whole_texts():
         assert np.frombuffer(found, "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
 
 
-def test_a_worker_keeps_one_encoder():
-    def encoder():
-        return pieces.worker_encoder(SimpleNamespace(value=pieces.PieceModel({"a": 0}, {"a": 0.0}, [b"a"], None, 1, False)))
-
-    first = weakref.ref(encoder())
-    assert encoder() is not None and first() is None
+def test_texts_come_back_in_one_step(documents, piece_file):
+    model, library = pieces.PieceModel.read(piece_file), SentencePieceProcessor(model_file=piece_file)
+    docs = documents([*TEXTS, "⁇"]).withColumn("ids", F.lit("replaced"))
+    for row in pieces.encode_and_verify(docs, model).collect():
+        assert row.ids == library.encode(row.text or "") and row.restored
+    assert pieces.encode_and_verify(docs.limit(0), model).isEmpty()
+
+
+def test_an_encoder_forgets_and_leaves_nothing_behind(piece_file, monkeypatch):
+    encoder = pieces.Encoder(pieces.PieceModel.read(piece_file))
+    texts = pa.array(["some words to look up", "other words, never seen before"])
+    first = pieces.encode_array(texts, encoder)
+    monkeypatch.setattr(pieces, "REMEMBERED", 100)
+    assert pieces.encode_array(texts, encoder) == first
+    encoder.forget()
+    assert not encoder and not encoder.pairs
+    gone = weakref.ref(encoder)
+    gc.disable()
+    try:
+        del encoder
+        assert gone() is None
+    finally:
+        gc.enable()
