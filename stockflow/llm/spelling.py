@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.terms import LARGE_SLICE, in_letters, split_terms
+from stockflow.llm.terms import in_letters, split_terms
 from stockflow.llm.words import slices
 from stockflow.session import StagedTables, ship_package
 
@@ -34,7 +34,7 @@ def count_words(docs: DataFrame, min_chars: int = 6, min_count: int = 5) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", LARGE_SLICE):
+            for part in slices(batch, "text"):
                 words = split_terms(part.column("text"), in_letters)
                 long = pc.greater_equal(pc.utf8_length(words.vocabulary), min_chars)
                 found = pa.array(np.bincount(words.codes, minlength=len(words.vocabulary)))
