@@ -123,14 +123,14 @@ def frequent_lines(docs: DataFrame, host: str, max_host_share: float, min_docs:
 
 
 def remove_and_count(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` without the lines in ``removed``, ``lost``, and the counts named in ``COUNTS`` for what is left."""
+    """``doc_id``, ``text`` without the lines in ``removed``, ``lost``, and the counts named in ``COUNTS`` for the whole text."""
     ship_package(docs.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
+                counts = [pa.array(x, pa.int64()) for x in text_counts(part.column("text"))]
                 texts, lost = remove_lines(part.column("text"), part.column("removed"))
-                counts = [pa.array(x, pa.int64()) for x in text_counts(texts)]
                 yield pa.record_batch([part.column("doc_id"), texts, pa.array(lost), *counts], ["doc_id", "text", "lost", *COUNTS])
 
     schema = "doc_id bigint, text string, lost double, " + ", ".join(f"{name} bigint" for name in COUNTS)
@@ -148,8 +148,8 @@ def judge_documents(
 ) -> DataFrame:
     """Every document without its frequent lines, with counts and a verdict.
 
-    Returns ``doc_id``, ``text`` without the frequent lines, the counts for that
-    text, ``base_failed`` (fewer than ``min_words``
+    Returns ``doc_id``, ``text`` without the frequent lines, the counts for the
+    whole text, ``base_failed`` (the whole text has fewer than ``min_words``
     words, or more than ``max_repeated_percent`` of them in repeated windows),
     ``kept`` and ``lost``: the share of its characters that stood in frequent
     lines. A document isn't kept if the base rules fail or if it lost more than
