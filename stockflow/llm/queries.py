@@ -22,9 +22,8 @@ def _fold(parts: int) -> Column:
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to piece ids, decode them, and say whether the text came back."""
     model = pieces.PieceModel.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = pieces.decode_texts(pieces.encode_texts(_table(spark, folder, "documents"), model), model)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("restored"))
+    encoded = pieces.encode_and_verify(_table(spark, folder, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "restored")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +51,7 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and quality verdict of every document without its frequent lines, and a digest of that text."""
+    """Counts and quality verdict of every document, and a digest of its text without frequent lines."""
     rows = line_quality.judge_documents(_table(spark, folder, "documents"))
     return rows.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 

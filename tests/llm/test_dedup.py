@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from stockflow.llm import components, exact_dedup, line_dedup, simhash
 
@@ -41,6 +42,24 @@ def test_repeated_lines(documents):
     assert rows[11].kept_text == long and rows[12].n_dropped == 0
 
 
+def test_line_dedup_equals_comparing_all_lines(documents):
+    random.seed(4)
+    passages = [" ".join(random.choices(["Alpha", "beta", "GAMMA", "é"], k=random.randint(6, 14))) for _ in range(15)]
+    texts = ["\n".join(random.choices([*passages, "short", "", f"\t{passages[0].lower()} "], k=random.randint(1, 150))) for _ in range(40)]
+    texts += [None, "", passages[0], " \n "]
+    docs = documents(texts).withColumn("position", F.lit("clash"))
+    key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\x0b\x0c\r"))
+    holders = defaultdict(set)
+    for k, text in enumerate(texts, 1):
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(k)
+    for row in line_dedup.drop_repeated_lines(docs.union(docs.limit(0))).collect():
+        lines = (texts[row.doc_id - 1] or "").split("\n")
+        stays = [x for x in lines if len(key(x)) < 40 or len(holders[key(x)]) < 5 or max(holders[key(x)]) == row.doc_id]
+        assert (row.n_lines, row.n_dropped, row.kept_text) == (len(lines), len(lines) - len(stays), "\n".join(stays))
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).isEmpty()
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[k : k + 3]), 42) for k in range(max(1, len(words) - 2))] if words else []

@@ -1,9 +1,11 @@
 """Classifiers, rules, pseudonyms and licences. All texts, insults and personal data are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.llm import license_scan, line_quality, pii, quality, toxicity
@@ -66,7 +68,44 @@ def test_lines_frequent_on_a_host_are_removed(documents):
     last = rows[13]
     assert (last.n_words, last.word_chars, last.n_repeat_words, last.base_failed) == (90, 90, 90, True)
     assert rows[1].text == texts[0] and [rows[k].text for k in range(2, 10)] == [x.split("\n")[1] for x in texts[1:9]]
-    assert [rows[k].text for k in range(10, 14)] == texts[9:] and rows[9].n_words == 200
+    assert [rows[k].text for k in range(10, 14)] == texts[9:]
+    # Counts are those of the whole text.
+    assert rows[9].n_words == 260 and rows[2].n_words == 80
+
+
+def plain_counts(text):
+    """The counts of a text, by looking at every word, window and line."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+    covered = {k + i for k, x in enumerate(windows) if windows.count(x) > 1 for i in range(3)}
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for x in words for c in x), len(lines) - len(set(lines)), len(covered))
+
+
+def test_counts_and_verdicts_equal_looking_at_every_line(documents):
+    random.seed(9)
+    menu = [f"{sentence(9)} #{k} é|" for k in range(12)]
+    texts = ["\n".join([*random.choices(menu, k=random.randint(0, 8)), sentence(random.randint(1, 90)), "a b  a b a b"]) for _ in range(60)]
+    texts += [None, "", " \n\t\n", "x" * 5000, "one\none\r\n one"]
+    docs = documents(texts).withColumn("source", (F.col("doc_id") % 2).cast("string")).withColumn("lost", F.lit("clash"))
+    rows = {r.doc_id: r for r in line_quality.judge_documents(docs, min_words=20).collect()}
+    keys = {k: [x.strip("\x20\x09\x0a\x0b\x0c\x0d").lower() for x in (text or "").split("\n")] for k, text in enumerate(texts, 1)}
+    for k, text in enumerate(texts, 1):
+        own, row = plain_counts(text), rows[k]
+        hosts = [x for x in keys if x % 2 == k % 2]
+
+        def frequent(line, hosts=hosts, k=k):
+            holders = [x for x in hosts if line in keys[x]]
+            return line and len(holders) >= 5 and len(holders) > 0.05 * len(hosts) and k != holders[0]
+
+        lines = (text or "").split("\n")
+        gone = [frequent(x) for x in keys[k]]
+        chars = [len(x) for x in keys[k]]
+        lost = sum(n for n, x in zip(chars, gone, strict=True) if x) / max(1, sum(chars))
+        failed = own[0] < 20 or 100 * own[4] > 50 * own[0]
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed) == (*own, failed)
+        assert (row.text or "") == "\n".join(x for x, out in zip(lines, gone, strict=True) if not out) and row.lost == pytest.approx(lost)
+        assert row.kept == (not failed and lost <= 0.5)
 
 
 def test_frequent_lines_are_judged_by_their_share_of_a_host(documents):
