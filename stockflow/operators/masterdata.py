@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockflow.functions.ids import assign_ids
 from stockflow.functions.money import format_money, parse_money
@@ -107,58 +108,94 @@ def unique_violations(df: DataFrame, table: str, column: str, id_col: str = "id"
             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "id", "first_id"))
 
 
-def _first_holder_flag(df: DataFrame, key: Column, eligible: Column) -> DataFrame:
-    """``_dup`` is true when an eligible row with a lower id holds the same non-NULL key."""
+def _first_holder_flag(df: DataFrame, column: str, eligible: Column, stored: DataFrame | None = None) -> DataFrame:
+    """``_dup`` is true when an eligible row with a lower id, or any stored row, holds the same non-NULL value.
+
+    Values are compared trimmed, ignoring case and accents.
+    """
+    key = fold_key(clean_text(F.col(column)))
     keyed = df.withColumn("_k", key)
     firsts = (keyed.where(eligible & F.col("_k").isNotNull())
               .groupBy("_k").agg(F.min("id").alias("_first")))
-    return (keyed.join(firsts, "_k", "left")
-            .withColumn("_dup", F.coalesce(F.col("_first") < F.col("id"), F.lit(False)))
-            .drop("_first"))
+    found = keyed.join(firsts, "_k", "left").withColumn("_dup", F.coalesce(F.col("_first") < F.col("id"), F.lit(False)))
+    if stored is not None:
+        held = stored.select(key.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").agg(F.lit(True).alias("_held"))
+        found = found.join(held, "_k", "left").withColumn("_dup", F.col("_dup") | F.col("_held").isNotNull()).drop("_held")
+    return found.drop("_first")
 
 
-def _number_accepted(verdicts: DataFrame) -> DataFrame:
-    accepted = assign_ids(verdicts.where(F.col("accepted")).select("id"), "id", "new_id")
+def _number_accepted(verdicts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``new_id`` for accepted rows in id order, from 1 or from the highest stored id + 1."""
+    start = 1 if stored is None else (stored.agg(F.max("id")).first()[0] or 0) + 1
+    accepted = assign_ids(verdicts.where(F.col("accepted")).select("id"), "id", "new_id", start=start)
     return verdicts.join(accepted, "id", "left")
 
 
 # ------------------------------------------------------------- inserts
 
-def add_products(batch: DataFrame) -> DataFrame:
-    """Insert a batch into an empty catalogue: name required, barcode unique.
+def add_products(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Insert a batch into an empty catalogue or a ``stored`` one: name required, barcode unique.
 
     Rows are taken in id order; a barcode collides (ignoring case and
-    accents) with an earlier accepted row, NULL never collides and an empty
-    barcode collides with an earlier empty one. Returns per-row verdicts and
-    ``new_id`` 1, 2, 3... for accepted rows.
+    accents) with any stored row and with an earlier accepted one, NULL never
+    collides and an empty barcode collides with another empty one. Returns
+    per-row verdicts and ``new_id`` for accepted rows: 1, 2, 3..., or on from the
+    highest stored id.
     """
     rows = batch.withColumns({"name": clean_text(F.col("name")), "barcode": clean_text(F.col("barcode"))})
     name_ok = ~is_blank(F.col("name"))
-    flagged = _first_holder_flag(rows, fold_key(F.col("barcode")), name_ok)
+    flagged = _first_holder_flag(rows, "barcode", name_ok, stored)
     reason = _first_reason((~name_ok, "missing_name"), (F.col("_dup"), "duplicate_barcode"))
     verdicts = flagged.select("id", "name", "barcode", reason.isNull().alias("accepted"), reason.alias("reason"))
-    return _number_accepted(verdicts).select("id", "name", "barcode", "accepted", "reason", "new_id")
+    return _number_accepted(verdicts, stored).select("id", "name", "barcode", "accepted", "reason", "new_id")
+
 
+def add_customers(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Insert a batch of customers: name and phone required, phone unique, points default 0.
 
-def add_customers(batch: DataFrame) -> DataFrame:
-    """Insert a batch of customers: name and phone required, phone unique, points default 0."""
+    Phones and ids are treated as barcodes and ids by :func:`add_products`.
+    """
     rows = batch.withColumns({c: clean_text(F.col(c)) for c in ("name", "phone", "email")})
     name_ok = ~is_blank(F.col("name"))
     phone_ok = ~is_blank(F.col("phone"))
-    flagged = _first_holder_flag(rows, fold_key(F.col("phone")), name_ok & phone_ok)
+    flagged = _first_holder_flag(rows, "phone", name_ok & phone_ok, stored)
     reason = _first_reason((~name_ok, "missing_name"), (~phone_ok, "missing_phone"),
                            (F.col("_dup"), "duplicate_phone"))
     verdicts = flagged.select("id", "phone", F.coalesce(F.col("points"), F.lit(0)).alias("points"),
                               reason.isNull().alias("accepted"), reason.alias("reason"))
-    return _number_accepted(verdicts).select("id", "phone", "points", "accepted", "reason", "new_id")
+    return _number_accepted(verdicts, stored).select("id", "phone", "points", "accepted", "reason", "new_id")
 
 
-def add_suppliers(batch: DataFrame) -> DataFrame:
+def add_suppliers(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Insert a batch of suppliers: name required; duplicate names are allowed."""
     name = clean_text(F.col("name"))
     reason = F.when(name.isNull() | (name == ""), F.lit("missing_name"))
     verdicts = batch.select("id", name.alias("name"), reason.isNull().alias("accepted"), reason.alias("reason"))
-    return _number_accepted(verdicts).select("id", "name", "accepted", "reason", "new_id")
+    return _number_accepted(verdicts, stored).select("id", "name", "accepted", "reason", "new_id")
+
+
+ADDERS = {"products": add_products, "customers": add_customers, "suppliers": add_suppliers}
+
+
+def add_to_stored(stored: dict[str, DataFrame], batches: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Insert batches of products, customers and suppliers into tables that hold rows.
+
+    Returns one verdict per batch row (``table_name``, ``source_id``, ``accepted``, ``reason``,
+    ``new_id``) and the new tables: stored rows as they are, and accepted rows with their
+    new ids, trimmed texts and 0 for missing points. Stock rows aren't created.
+    """
+    verdicts, tables = None, {}
+    for name, batch in batches.items():
+        found = ADDERS[name](batch, stored[name])
+        rows = found.select(F.lit(name).alias("table_name"), F.col("id").alias("source_id"), "accepted", "reason", "new_id")
+        verdicts = rows if verdicts is None else verdicts.unionByName(rows)
+        fields = {f.name: clean_text(F.col(f.name)) for f in batch.schema if isinstance(f.dataType, T.StringType)}
+        if "points" in batch.columns:
+            fields["points"] = F.coalesce("points", F.lit(0)).cast("bigint")
+        new = batch.withColumns(fields).join(found.where("accepted").select("id", "new_id"), "id")
+        new = new.withColumn("id", F.col("new_id")).select(*stored[name].columns)
+        tables[name] = stored[name].unionByName(new)
+    return verdicts, tables
 
 
 # --------------------------------------------------------------- edits
