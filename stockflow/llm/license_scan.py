@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.text import ascii_lower, split_lines, whole
+from stockflow.session import StagedTables
 
 GNU = "it under the terms of the GNU"
 FREE = "This program is free software: you can redistribute it and/or modify " + GNU
@@ -128,28 +129,39 @@ def _anchors(vectors: list[tuple[str, dict[str, float]]], threshold: float) -> l
     return sorted(anchors)
 
 
+def _passages(words: Column, breaks: Column, anchors: list[str], lengths: list[int]) -> Column:
+    """Runs of ``words`` as long as each template, from every line start with an anchor in reach.
+
+    ``breaks`` are the numbers of words before each line. How a notice is wrapped makes
+    no difference, since runs are measured in words.
+    """
+    known, reach = F.array(*map(F.lit, anchors)), F.lit(max(lengths))
+    places = F.filter(F.transform(words, lambda x, k: F.when(F.array_contains(known, x), k)), lambda k: k.isNotNull())
+    starts = F.filter(F.array_distinct(breaks), lambda k: F.exists(places, lambda at: (at >= k) & (at < k + reach)))
+    runs = F.transform(starts, lambda k: F.transform(F.array(*map(F.lit, lengths)), lambda n: F.slice(words, k + 1, n)))
+    return F.array_distinct(F.flatten(runs))
+
+
 def find_notices(files: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = 0.6) -> DataFrame:
     """``path``, ``license`` and ``similarity`` of the passage of each file that fits a template best.
 
-    Passages are lines and runs of up to four lines, since notices are wrapped,
-    anywhere in the whole text. Files without a passage at ``threshold`` or above are left out. Ties go
-    to the first licence by name.
+    Passages are runs of words that begin with a line, anywhere in the whole text, and are
+    as long as a template. Files without a passage at ``threshold`` or above are left out. Of
+    templates that fit about equally well, the longest counts, since some notices begin like
+    others; then the first licence by name.
     """
     templates = templates or TEMPLATES
     vocabulary = sorted({word for texts in templates.values() for text in texts for word in _words(text)})
     weights = word_weights(files, vocabulary)
     vectors = _template_vectors(templates, weights)
-    anchor = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, _anchors(vectors, threshold))) + r")(?![a-z0-9])"
-    lines = split_lines(F.col("text"))
+    anchors, lengths = _anchors(vectors, threshold), [len(_words(text)) for texts in templates.values() for text in texts]
+    anchor = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, anchors)) + r")(?![a-z0-9])"
     two_clauses = F.col("text").rlike(BINARY_CLAUSE) & ~F.col("text").rlike(NAME_CLAUSE)
+    lines = F.transform(split_lines(F.col("text")), words_of)
     rows = files.where(F.col("text").rlike(anchor)).select("path", lines.alias("lines"), two_clauses.alias("two_clauses"))
-    passages = rows.select("path", "lines", "two_clauses", F.explode(F.sequence(F.lit(1), F.size("lines"))).alias("at")).where(
-        F.element_at("lines", F.col("at")).rlike(anchor)
-    )
-    around = F.array(*[F.struct(F.lit(a).alias("before"), F.lit(b).alias("n")) for b in range(1, 5) for a in range(b)])
-    passages = passages.select("path", "lines", "two_clauses", "at", F.inline(around)).where("at > before and at - before + n - 1 <= size(lines)")
-    text = F.array_join(F.slice("lines", F.col("at") - F.col("before"), F.col("n")), " ")
-    passages = passages.select("path", "two_clauses", words_of(text).alias("words")).distinct()
+    before = F.aggregate("lines", F.array(F.lit(0)), lambda found, line: F.concat(found, F.array(F.element_at(found, -1) + F.size(line))))
+    rows = rows.select("path", "two_clauses", F.flatten("lines").alias("all"), before.alias("breaks"))
+    passages = rows.select("path", "two_clauses", F.explode(_passages(F.col("all"), F.col("breaks"), anchors, sorted(set(lengths)))).alias("words"))
     # One row for each different word of a passage, then one sum for each template.
     table = F.create_map(*[x for word, weight in weights.items() for x in (F.lit(word), F.lit(weight))])
     # Each word's weight in every template, so that one look-up serves them all.
@@ -162,8 +174,14 @@ def find_notices(files: DataFrame, templates: dict[str, list[str]] | None = None
     )
     products = [F.coalesce(F.sum(F.col("weight") * F.col("entries")[k]), F.lit(0.0)).alias(f"product_{k}") for k in range(len(vectors))]
     scored = counted.groupBy("path", "two_clauses", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), *products)
-    fits = [F.struct((F.col(f"product_{k}") / F.col("norm")).alias("similarity"), F.lit(-i).alias("order"), F.lit(name).alias("license")) for k, (i, name) in enumerate((sorted(templates).index(n), n) for n, _ in vectors)]
-    best = scored.groupBy("path").agg(F.max(F.greatest(*fits)).alias("best"), F.max("two_clauses").alias("two_clauses"))
+    order = {name: -k for k, name in enumerate(sorted(templates))}
+
+    def fit(k: int, name: str) -> Column:
+        similarity = F.col(f"product_{k}") / F.col("norm")
+        fields = {"about": F.round(similarity * 50), "length": F.lit(lengths[k]), "order": F.lit(order[name]), "license": F.lit(name), "similarity": similarity}
+        return F.struct(*[x.alias(field) for field, x in fields.items()])
+
+    best = scored.groupBy("path").agg(F.max(F.greatest(*[fit(k, name) for k, (name, _) in enumerate(vectors)])).alias("best"), F.max("two_clauses").alias("two_clauses"))
     name = F.when((F.col("best.license") == "BSD-3-Clause") & F.col("two_clauses"), "BSD-2-Clause").otherwise(F.col("best.license"))
     return best.select("path", name.alias("license"), "best.similarity").where(F.col("similarity") >= threshold)
 
@@ -179,7 +197,8 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     path inherit nothing; repeated rows give repeated results; other columns are
     ignored; an empty table gives an empty result.
     """
-    notices = find_notices(files, templates, threshold)
+    # Stored, since both the files' own licences and those of their folders come from it.
+    notices = StagedTables(files.sparkSession, "licences").write(find_notices(files, templates, threshold))
     name, folder = F.substring_index("path", "/", -1), F.regexp_replace("path", "/?[^/]*$", "")
     granted = notices.where(name.rlike(LICENSE_FILE)).groupBy(folder.alias("folder")).agg(
         F.min_by(F.struct("license", "similarity", F.col("path").alias("licensed_by")), "path").alias("granted")

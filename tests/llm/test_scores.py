@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -173,9 +174,10 @@ def test_licences_are_inherited(spark):
     assert rows["q/s.py"] == ("MIT", "q/s.py") and rows["q/r.py"] == rows[None] == (None, None)
 
 
-def test_each_notice_gets_its_own_licence(spark):
-    gnu = "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public License as published\nby the Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
-    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n"
+@pytest.mark.parametrize("width", [36, 50, 72])
+def test_each_notice_gets_its_own_licence(spark, width):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce the above copyright notice. "
     notices = {
         "GPL-2.0-or-later": gnu.format("program", "", "2"), "GPL-3.0-or-later": gnu.format("program", "", "3"),
         "LGPL-2.1-or-later": gnu.format("library", "Lesser ", "2.1"), "LGPL-3.0-or-later": gnu.format("program", "Lesser ", "3"),
@@ -183,6 +185,7 @@ def test_each_notice_gets_its_own_licence(spark):
         "BSD-3-Clause": bsd + "3. Neither the name of the holder may be used to endorse or promote products.",
     }
     notices |= {name: text for name, texts in license_scan.TEMPLATES.items() if name not in notices for text in texts[-1:]}
-    files = [(name, f"x = 1\n{text}\ny = 2") for name, text in notices.items()] + [(f"{k}.py", "the work and terms of this") for k in range(100)]
+    wrapped = {name: "\n".join(f" * {x}" for x in textwrap.wrap(text, width)) for name, text in notices.items()}
+    files = [(name, f"x = 1\n{text}\ny = 2") for name, text in wrapped.items()] + [(f"{k}.py", "the work and terms of this") for k in range(100)]
     found = {r.path: r.license for r in license_scan.find_notices(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found == {name: name for name in notices}
