@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.text import whole
+from stockflow.llm.text import whole, without_ids
 
 
 def normalised(text: Column) -> Column:
@@ -77,6 +77,11 @@ def mark_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, salts: int = 16) -> DataFrame:
-    """The rows of ``docs`` whose text no preferred row repeats, with all columns."""
-    dropped = mark_copies(docs, salts).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    """The rows of ``docs`` whose text no preferred row repeats, with all columns.
+
+    Rows are told apart by ``doc_id``. Where several share an id, or have none, all of them
+    stay as soon as one has to, so no text is ever lost; some copies may then remain. An
+    empty table gives an empty result.
+    """
+    kept = mark_copies(docs, salts).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return without_ids(docs, kept.where("not kept"))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import connect
+from stockflow.llm.text import without_ids
 from stockflow.session import StagedTables, ship_package
 
 BITS = 64
@@ -267,7 +268,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents that name their group of near copies, with all columns."""
-    marks = near_duplicates(docs, shingle, max_bits)
-    dropped = marks.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """The documents that name their group of near copies, with all columns.
+
+    Rows without an id name no group; they stay. Where several rows share an id, all of
+    them stay as soon as one has to, so no text is lost. An empty table gives an empty result.
+    """
+    stays = F.col("doc_id").isNull() | F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    marks = near_duplicates(docs, shingle, max_bits).groupBy("doc_id").agg(F.bool_or(stays).alias("stays"))
+    return without_ids(docs, marks.where("not stays"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -40,3 +40,9 @@ def line_key(line: Column) -> Column:
 def digest_pair(text: Column) -> list[Column]:
     """Two 64-bit hashes of a text, which together identify it."""
     return [F.xxhash64(text).alias("digest_a"), F.xxhash64(F.lit("second"), text).alias("digest_b")]
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id``, NULL included, isn't in ``dropped``, with all columns."""
+    docs, dropped = docs.alias("docs"), dropped.select("doc_id").alias("dropped")
+    return docs.join(dropped, F.col("docs.doc_id").eqNullSafe(F.col("dropped.doc_id")), "left_anti")

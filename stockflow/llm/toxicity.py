@@ -55,7 +55,7 @@ def plain_words(texts: pa.Array, restorer: Restorer) -> tuple[np.ndarray, np.nda
     return np.concatenate(owners), np.concatenate(codes), vocabulary
 
 
-def spaced_words(words: Words, lower: pa.Array, restorer: Restorer, least: int = 4, longest: int = 24) -> Iterator[tuple[int, str]]:
+def spaced_words(words: Words, lower: pa.Array, restorer: Restorer, least: int = 3, longest: int = 24) -> Iterator[tuple[int, str]]:
     """Text and reading of runs of at least ``least`` single characters, from each start on.
 
     ``longest`` is how far one reading goes; the next starts cover what follows.
@@ -141,7 +141,7 @@ def _sign_counts(rows: DataFrame, characters: np.ndarray) -> DataFrame:
     return found.groupBy("sign").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _find_signs(rows: DataFrame, characters: np.ndarray, lift: float, min_evidence: float, max_signs: int) -> dict[str, float]:
+def _find_signs(rows: DataFrame, characters: np.ndarray, lift: float, min_evidence: float) -> dict[str, float]:
     counts = _sign_counts(rows, characters)
     total = counts.where("sign like '% '").agg(F.sum("toxic"), F.sum("clean")).first()
     if not total or not total[0] or not total[1]:
@@ -150,7 +150,7 @@ def _find_signs(rows: DataFrame, characters: np.ndarray, lift: float, min_eviden
     n, t = F.col("toxic") + F.col("clean"), F.col("toxic")
     evidence = t * F.log(t / n / base) + F.when(t < n, (n - t) * F.log((n - t) / n / (1 - base))).otherwise(0.0)
     common = counts.where((t * (1 - base) >= lift * base * F.col("clean")) & (t > 0)).withColumn("evidence", evidence)
-    found = common.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "sign").limit(max_signs).collect()
+    found = common.where(F.col("evidence") >= min_evidence).collect()
     return {r["sign"]: (r["toxic"] + base) / (r["toxic"] + r["clean"] + 1) for r in found}
 
 
@@ -160,15 +160,14 @@ def fit_toxicity(
     max_rows: int = 6000,
     lift: float = 10.0,
     min_evidence: float = 12.0,
-    max_signs: int = 20000,
 ) -> ToxicityModel:
     """Learn from labelled documents; the character model is counted over all of ``docs``.
 
     ``labelled`` has ``doc_id`` and ``label``. At most ``max_rows`` documents of each
     label are read, chosen by a hash of their id. A word or word beginning is a
     sign if it is at least ``lift`` times as common in toxic texts and if chance
-    would give that with a log probability below ``-min_evidence``; the
-    ``max_signs`` with the most evidence are kept.
+    would give that with a log probability below ``-min_evidence``. Their number is
+    bounded by the words of the documents read.
     """
     ship_package(docs.sparkSession)
     characters = fit_characters(docs)
@@ -177,7 +176,7 @@ def fit_toxicity(
     chosen = known.where("label = 1").orderBy(*order).limit(max_rows).union(known.where("label = 0").orderBy(*order).limit(max_rows))
     # max_rows bounds the broadcast side.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    model = ToxicityModel(characters, _find_signs(rows, characters, lift, min_evidence, max_signs), np.array([-3.0, 0, 0, 0, 0]))
+    model = ToxicityModel(characters, _find_signs(rows, characters, lift, min_evidence), np.array([-3.0, 0, 0, 0, 0]))
     marked = _marks(rows, model).toArrow()
     if marked.num_rows:
         marks = np.array(marked["marks"].to_pylist())
@@ -227,5 +226,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below ``threshold``, with all columns."""
+    """The rows that score below ``threshold``, with all columns.
+
+    NULL and empty texts stay, and repeated rows share their fate. An empty table gives an
+    empty result.
+    """
     return docs.where(toxicity_of(docs, model) < threshold)

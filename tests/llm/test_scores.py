@@ -1,5 +1,6 @@
 """Classifiers, rules, pseudonyms and licences. All texts, insults and personal data are made up for the tests."""
 
+import itertools
 import random
 import re
 import textwrap
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.llm import license_scan, line_quality, pii, quality, toxicity
-from stockflow.llm.deobfuscate import Restorer, fit_characters, restore
+from stockflow.llm.deobfuscate import _CODE, Restorer, fit_characters, readings, restore
 
 WORDS = "the of and river house walks green stone light under morning garden paper little north".split()
 
@@ -159,9 +160,50 @@ def test_account_numbers_stay_valid(documents):
     assert found[4].replace(" ", "") == found[0] and found[5] == ibans[5]
 
 
+def test_what_only_looks_personal_stays(documents):
+    digest = "d41d8cd98f00b204e9800998ecf8427e"
+    same = ["ratio 100 200 3000", "000-00-0000 666-12-3456 123-00-4567", f"md5 sum {digest}", f"commit {digest}{digest[:8]}"]
+    masked = [f'token = "{digest}"', f"API_KEY: {digest}", "078-05-1120", "+1 (017) 555-7713", "212-555-0187"]
+    found = [r.text for r in pii.pseudonymise(documents(same + masked).withColumn("pseudonym_key", F.lit(1)), "key").orderBy("doc_id").collect()]
+    assert found[: len(same)] == same
+    assert all(a != b and len(a) == len(b) for a, b in zip(found[len(same) :], masked, strict=True))
+
+
+def test_social_security_numbers_stay_valid_and_apart(spark):
+    numbers = [f"{a:03}-{g:02}-{s:04}" for a in (1, 665, 667, 899) for g in (1, 50, 99) for s in range(1, 9999, 400)]
+    rows = spark.createDataFrame([(x,) for x in numbers], "x string").select(pii.permute_social(F.col("x"), F.lit("key")).alias("y"))
+    found = [r.y for r in rows.collect()]
+    assert len(set(found)) == len(numbers) and all(re.fullmatch(pii.SOCIAL, x) for x in found)
+
+
+def test_the_key_is_in_no_plan(documents):
+    plan = pii.pseudonymise(documents(["a@b.example.com"]), "very secret")._jdf.queryExecution().toString()
+    assert "very secret" not in plan
+
+
+def test_restored_words_are_the_likeliest_of_all_readings(documents):
+    random.seed(7)
+    model = fit_characters(documents([sentence(200) + " idiot moron" * 20]))
+
+    def score(letters):
+        codes = [0, 0, *(_CODE[ord(x)] for x in letters), 0]
+        return sum(model[codes[k], codes[k + 1], codes[k + 2]] for k in range(len(codes) - 2))
+
+    for word in ["1d10t", "m0r0n", "r1v3r", "w.a.l", "h0u$e", "llight", "g@rd", "a5s"]:
+        found = [("".join(x for x, _ in path), sum(cost for _, cost in path)) for path in itertools.product(*readings(word))]
+        best = max(score(text) + cost for text, cost in found)
+        assert max(score(text) + cost for text, cost in found if text == restore(word, model)) == pytest.approx(best)
+
+
+def test_short_spaced_words_are_read(documents):
+    restorer = Restorer(fit_characters(documents([sentence(60) + " you ass ass ass"])))
+    owner, codes, vocabulary = toxicity.plain_words(pa.array(["you a s s here"]), restorer)
+    assert "ass" in {vocabulary[int(c)].as_py() for c in codes}
+
+
 def test_permutation_is_one_to_one(spark):
     size = [F.lit(x).cast("bigint") for x in (12, 25)]
-    values = [r[0] for r in spark.range(300).select(pii.permute(F.col("id"), *size, "key")).collect()]
+    values = [r[0] for r in spark.range(300).select(pii.permute(F.col("id"), *size, F.lit("key"))).collect()]
     assert sorted(values) == list(range(300)) != values
 
 
