@@ -9,13 +9,15 @@ shuffle) and a join back, which adaptive execution splits when skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions.ids import assign_ids
 from stockflow.functions.money import format_money, parse_money
 from stockflow.functions.text import clean_text, fold_key, is_blank
+from stockflow.operators.claims import settle_claims
+from stockflow.session import StagedTables
 from stockflow.sources.tables import SPECS
 
 
@@ -200,97 +202,94 @@ def add_to_stored(stored: dict[str, DataFrame], batches: dict[str, DataFrame]) -
 
 # --------------------------------------------------------------- edits
 
-def _holders(stored: DataFrame, key: Column) -> DataFrame:
-    """Per key: the lowest and highest id holding it among stored rows."""
-    return (stored.select(F.col("id"), key.alias("_k")).where(F.col("_k").isNotNull())
-            .groupBy("_k").agg(F.min("id").alias("_kmin"), F.max("id").alias("_kmax")))
+def _number_changes(changes: DataFrame) -> DataFrame:
+    """Changes with ``seq`` from 0: as given, or in order of id where they have none."""
+    return changes if "seq" in changes.columns else assign_ids(changes, "id", "seq", start=0)
+
+
+def _free_keys(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """``seq`` and ``_free``: whether no other row holds a change's value at its turn.
+
+    Values are compared trimmed, ignoring case and accents; NULL never collides.
+    """
+    folded = fold_key(clean_text(F.col(column)))
+    held, asked = stored.select("id", folded.alias("_k")), changes.select("seq", "id", folded.alias("_k"))
+    # One spelling stands for all that count as equal.
+    names = held.select("_k").unionByName(asked.select("_k")).where("_k is not null").groupBy("_k").agg(
+        F.min(F.collate(F.col("_k"), "UTF8_BINARY")).alias("key"))
+    held, asked = (rows.join(names, "_k", "left").withColumnRenamed("id", "entry").drop("_k") for rows in (held, asked))
+    return settle_claims(held, asked).withColumnRenamed("accepted", "_free")
+
+
+def _apply_last(table: DataFrame, changes: DataFrame, fields: list[str]) -> DataFrame:
+    """``table`` with ``fields`` from the last accepted change of each id."""
+    last = changes.where("accepted").groupBy("id").agg(F.max_by(F.struct(*fields), "seq").alias("_last"))
+    values = [F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in table.columns]
+    return table.join(last, "id", "left").select(*values)
+
+
+def _edit_unique(table: DataFrame, changes: DataFrame, fields: list[str], column: str,
+                 checks: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
+    """Changes with ``accepted`` and ``reason``, and the new table; ``column`` stays unique."""
+    staged = StagedTables(table.sparkSession, "edits")
+    known = table.select("id", F.lit(True).alias("_known"))
+    rows = _number_changes(changes).join(known, "id", "left")
+    rows = staged.write(rows.withColumn("_static", _first_reason((F.col("_known").isNull(), "unknown_id"), *checks)))
+    rows = rows.join(_free_keys(table, rows.where("_static is null"), column), "seq", "left")
+    reason = F.coalesce("_static", F.when(~F.col("_free"), F.lit(f"duplicate_{column}")))
+    rows = staged.write(rows.select("seq", "id", *fields, reason.isNull().alias("accepted"), reason.alias("reason")))
+    return rows, _apply_last(table, rows, fields)
 
 
 def update_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply product edits by id; returns (verdicts, new catalogue).
 
-    A change is refused for an unknown id, a blank name, or a non-NULL
-    barcode held (ignoring case and accents, trimmed) by a different stored
-    product. Accepted changes replace name, price, cost, stock, category and
-    barcode; inventory is not touched.
+    Changes run in the order of their column ``seq``, or of id where they have none. A
+    change is refused for an unknown id, a blank name, or a non-NULL barcode that a
+    different product holds at that moment (ignoring case and accents, trimmed).
+    Accepted changes replace name, price, cost, stock, category and barcode, so the last
+    one of a product stands; inventory is not touched.
     """
     fields = ["name", "price", "cost", "stock", "category", "barcode"]
-    ch = changes.select("id", *[F.col(c).alias(f"_n_{c}") for c in fields])
-    ch = ch.withColumns({"_n_name": clean_text(F.col("_n_name")), "_n_barcode": clean_text(F.col("_n_barcode"))})
-    known = products.select(F.col("id").alias("_known"))
-    holders = _holders(products, fold_key(clean_text(F.col("barcode"))))
-    j = (ch.join(known, ch["id"] == known["_known"], "left")
-         .withColumn("_k", fold_key(F.col("_n_barcode")))
-         .join(holders, "_k", "left"))
-    dup = F.col("_kmin").isNotNull() & ((F.col("_kmin") != F.col("id")) | (F.col("_kmax") != F.col("id")))
-    reason = _first_reason((F.col("_known").isNull(), "unknown_id"), (is_blank(F.col("_n_name")), "missing_name"),
-                           (dup, "duplicate_barcode"))
-    verdicts = j.select("id", *[f"_n_{c}" for c in fields], reason.isNull().alias("accepted"), reason.alias("reason"))
-    applied = verdicts.where("accepted").select("id", *[F.col(f"_n_{c}").alias(c) for c in fields])
-    new_table = _replace_by_id(products, applied, fields)
-    stored = products.select("id", F.col("name").alias("_s_name"), F.col("category").alias("_s_category"))
-    out = (verdicts.join(stored, "id", "left")
-           .select("id",
-                   F.when(F.col("accepted"), F.col("_n_name")).otherwise(F.col("_s_name")).alias("name"),
-                   F.when(F.col("accepted"), F.col("_n_category")).otherwise(F.col("_s_category")).alias("category"),
-                   "accepted", "reason"))
-    return out, new_table
-
-
-def _replace_by_id(table: DataFrame, applied: DataFrame, fields: list[str]) -> DataFrame:
-    """``table`` with ``fields`` replaced from ``applied`` (one row per id) where ids match."""
-    a = applied.select(F.col("id").alias("_aid"), *[F.col(c).alias(f"_a_{c}") for c in fields])
-    j = table.join(a, table["id"] == a["_aid"], "left")
-    cols = [F.when(F.col("_aid").isNotNull(), F.col(f"_a_{c}")).otherwise(F.col(c)).alias(c) if c in fields
-            else F.col(c) for c in table.columns]
-    return j.select(*cols)
+    changes = changes.withColumns({c: clean_text(F.col(c)) for c in ("name", "barcode")})
+    rows, new_table = _edit_unique(products, changes, fields, "barcode", [(is_blank(F.col("name")), "missing_name")])
+    stored = products.select("id", F.col("name").alias("_name"), F.col("category").alias("_category"))
+    shown = [F.when(F.col("accepted"), F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in ("name", "category")]
+    return rows.join(stored, "id", "left").select("id", *shown, "accepted", "reason"), new_table
 
 
 def update_customers(customers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply customer edits by id with the insert checks; returns (verdicts, new table)."""
+    """Apply customer edits by id with the insert checks; returns (verdicts, new table).
+
+    Order, unique phones and repeated edits are treated as by :func:`update_products`.
+    """
     fields = ["name", "phone", "email", "address", "points"]
-    ch = changes.select("id", *[F.col(c).alias(f"_n_{c}") for c in fields])
-    ch = ch.withColumns({f"_n_{c}": clean_text(F.col(f"_n_{c}")) for c in ("name", "phone", "email", "address")})
-    known = customers.select(F.col("id").alias("_known"))
-    holders = _holders(customers, fold_key(clean_text(F.col("phone"))))
-    j = (ch.join(known, ch["id"] == known["_known"], "left")
-         .withColumn("_k", fold_key(F.col("_n_phone")))
-         .join(holders, "_k", "left"))
-    dup = F.col("_kmin").isNotNull() & ((F.col("_kmin") != F.col("id")) | (F.col("_kmax") != F.col("id")))
-    reason = _first_reason((F.col("_known").isNull(), "unknown_id"), (is_blank(F.col("_n_name")), "missing_name"),
-                           (is_blank(F.col("_n_phone")), "missing_phone"), (dup, "duplicate_phone"))
-    verdicts = j.select("id", *[f"_n_{c}" for c in fields], reason.isNull().alias("accepted"), reason.alias("reason"))
-    applied = verdicts.where("accepted").select("id", *[F.col(f"_n_{c}").alias(c) for c in fields])
-    new_table = _replace_by_id(customers, applied, fields)
-    stored = customers.select("id", F.col("email").alias("_s_email"))
-    out = (verdicts.join(stored, "id", "left")
-           .select("id", F.when(F.col("accepted"), F.col("_n_email")).otherwise(F.col("_s_email")).alias("email"),
-                   "accepted", "reason"))
-    return out, new_table
+    changes = changes.withColumns({c: clean_text(F.col(c)) for c in ("name", "phone", "email", "address")})
+    checks = [(is_blank(F.col("name")), "missing_name"), (is_blank(F.col("phone")), "missing_phone")]
+    rows, new_table = _edit_unique(customers, changes, fields, "phone", checks)
+    stored = customers.select("id", F.col("email").alias("_email"))
+    email = F.when(F.col("accepted"), F.col("email")).otherwise(F.col("_email"))
+    return rows.join(stored, "id", "left").select("id", email.alias("email"), "accepted", "reason"), new_table
 
 
 def update_suppliers(suppliers: DataFrame, changes: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
-    """Apply supplier edits; ``updated_at`` moves to ``as_of`` only when a value really changed."""
+    """Apply supplier edits in sequence; ``updated_at`` moves to ``as_of`` only when a value really changed.
+
+    Edits of unknown suppliers and blank names are refused. Returns (verdicts, new table);
+    a verdict shows the supplier as it stands after the change, NULL if there is none.
+    """
     fields = ["name", "contact_person", "phone", "email", "address"]
-    ch = changes.select("id", *[clean_text(F.col(c)).alias(f"_n_{c}") for c in fields])
-    j = suppliers.join(ch, "id", "inner")
-    accepted = ~is_blank(F.col("_n_name"))
-    differs = None
-    for c in fields:
-        d = ~F.col(c).eqNullSafe(F.col(f"_n_{c}"))
-        differs = d if differs is None else (differs | d)
-    changed = accepted & differs
-    new_rows = j.select(
-        "id",
-        *[F.when(accepted, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in fields],
-        "created_at",
-        F.when(changed, as_of).otherwise(F.col("updated_at")).alias("updated_at"),
-        accepted.alias("accepted"), changed.alias("changed"),
-    )
-    verdicts = new_rows.select("id", "name", "accepted", "changed", "updated_at")
-    untouched = suppliers.join(ch.select("id"), "id", "left_anti")
-    new_table = untouched.unionByName(new_rows.select(*suppliers.columns))
-    return verdicts, new_table
+    stored = suppliers.select("id", F.struct(*fields, "updated_at").alias("_stored"))
+    rows = _number_changes(changes.withColumns({c: clean_text(F.col(c)) for c in fields})).join(stored, "id", "left")
+    rows = rows.withColumn("accepted", F.col("_stored").isNotNull() & ~is_blank(F.col("name")))
+    earlier = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.last(F.when(F.col("accepted"), F.struct(*fields)), ignorenulls=True).over(earlier), F.struct(*[F.col(f"_stored.{c}").alias(c) for c in fields]))
+    changed = F.col("accepted") & ~F.struct(*fields).eqNullSafe(F.col("_before"))
+    rows = rows.withColumn("_before", before).withColumn("changed", changed)
+    moved = F.max("changed").over(Window.partitionBy("id").orderBy("seq"))
+    rows = rows.withColumn("updated_at", F.when(moved, as_of).otherwise(F.col("_stored.updated_at")))
+    verdicts = rows.select("id", F.when(F.col("accepted"), F.col("name")).otherwise(F.col("_before.name")).alias("name"), "accepted", "changed", "updated_at")
+    return verdicts, _apply_last(suppliers, rows, [*fields, "updated_at"])
 
 
 # -------------------------------------------------------------- deletes

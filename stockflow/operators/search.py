@@ -58,9 +58,3 @@ def search_inventory(status: DataFrame, term: str | None) -> DataFrame:
     """Stock-status rows whose name, category or status label contains the term."""
     return (status.where(search_condition(term, ["product_name", "category", "stock_status"]))
             .orderBy("product_id"))
-
-
-def search_pos_products(pos_products: DataFrame, term: str | None) -> DataFrame:
-    """Point-of-sale search by name only: id, name, price and stock by id."""
-    return (pos_products.where(search_condition(term, ["name"]))
-            .select("id", "name", "price", "stock").orderBy("id"))

@@ -79,38 +79,7 @@ def export_inventory_report_csv(spark: SparkSession, data_dir: str, out_dir: str
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
-# what the jobs above return; the tests compare each job with it.
-_STATUS_BASE = """
-SELECT p.id AS product_id, p.name AS product_name, p.price, p.category,
-       COALESCE(i.quantity, 0) AS current_stock,
-       CASE WHEN COALESCE(i.quantity, 0) <= COALESCE(i.min_stock_level, 10) THEN '不足'
-            WHEN COALESCE(i.quantity, 0) >= COALESCE(i.max_stock_level, 100) THEN '过多'
-            ELSE '充足' END AS stock_status
-FROM products p LEFT JOIN inventory i ON i.product_id = p.id
-"""
-INVENTORY_STATUS_SQL = _STATUS_BASE + "ORDER BY product_id"
-LOW_STOCK_REPORT_SQL = f"SELECT * FROM ({_STATUS_BASE}) s WHERE stock_status = '不足' ORDER BY product_id"
-EXCESS_STOCK_REPORT_SQL = f"SELECT * FROM ({_STATUS_BASE}) s WHERE stock_status = '过多' ORDER BY product_id"
-REPORT_PREVIEW_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY product_id) AS INTEGER) AS position, product_id,
-       product_id || ' - ' || product_name || ' - ' || current_stock || '个 - ' || stock_status AS line,
-       (SELECT count(*) FROM ({_STATUS_BASE}) a WHERE stock_status = '不足') AS total_rows
-FROM ({_STATUS_BASE}) s WHERE stock_status = '不足' ORDER BY product_id LIMIT 5
-"""
-INVENTORY_STATUS_FIXED_SQL = """
-SELECT p.id AS product_id, p.name AS product_name, p.price, p.category, i.quantity AS current_stock,
-       CASE WHEN i.quantity = 0 THEN '缺货' WHEN i.quantity < 10 THEN '库存不足' ELSE '库存充足' END AS stock_status
-FROM products p JOIN inventory i ON i.product_id = p.id ORDER BY product_id
-"""
-INVENTORY_STATUS_DETAILED_SQL = """
-SELECT p.id, p.name, p.category, p.barcode, COALESCE(i.quantity, 0) AS current_stock,
-       COALESCE(i.min_stock_level, 10) AS min_stock_level, COALESCE(i.max_stock_level, 100) AS max_stock_level,
-       CASE WHEN COALESCE(i.quantity, 0) <= COALESCE(i.min_stock_level, 10) THEN '库存不足'
-            WHEN COALESCE(i.quantity, 0) >= COALESCE(i.max_stock_level, 100) THEN '库存过多'
-            ELSE '库存正常' END AS stock_status,
-       p.price, p.cost, i.last_updated
-FROM products p LEFT JOIN inventory i ON i.product_id = p.id ORDER BY p.id
-"""
+# what the upkeep jobs above return; the tests compare each of them with it.
 SYNC_PRODUCT_STOCK_SQL = """
 SELECT p.id, CASE WHEN i.product_id IS NOT NULL THEN i.quantity ELSE p.stock END AS stock,
        (CASE WHEN i.product_id IS NOT NULL THEN i.quantity ELSE p.stock END) IS DISTINCT FROM p.stock AS changed

@@ -42,19 +42,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        root = tempfile.mkdtemp(prefix="stockflow-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockflow-work-"))
+        root = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 _MADE: set[str] = set()
+_RUNS: dict[str, str] = {}
+
+
+def run_folder(spark: SparkSession) -> str:
+    """The folder of this application below the checkpoint root; it is deleted when the application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _RUNS:
+        path = f"{checkpoint_root(spark)}/stockflow-{application}-{uuid.uuid4().hex[:12]}"
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+        _RUNS[application] = path
+    return _RUNS[application]
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/stockflow-{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique name for a folder that one run of a job writes; it lasts as long as the application."""
+    path = f"{run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
     _MADE.add(path)
     return path
 

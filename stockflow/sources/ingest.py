@@ -8,27 +8,11 @@ from pyspark.sql import functions as F
 
 from stockflow.sources.tables import SHOP_TABLES, SPECS, read_table, table_path
 
-# Columns that must be filled for a row to be kept, per table. Line tables
-# need every column but their notes.
-REQUIRED = {
-    "products": ("id", "name", "price"),
-    "customers": ("id", "name"),
-    "suppliers": ("id", "name"),
-    "inventory": ("product_id", "quantity"),
-    "sales_orders": ("id", "total_amount", "final_amount"),
-    "sales_order_items": ("id", "order_id", "product_id", "quantity", "price", "subtotal"),
-    "stock_in": ("id",),
-    "stock_in_items": ("id", "stock_in_id", "product_id", "quantity", "cost_price", "total_cost"),
-    "stock_out": ("id", "reason"),
-    "stock_out_items": ("id", "stock_out_id", "product_id", "quantity"),
-    "status_changes": ("seq", "doc_type", "doc_id", "created_at"),
-    "stock_counts": ("seq", "product_id", "created_at"),
-}
 
 def split_table(unique: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """(kept rows, quarantined rows) of a table whose exact repeats are gone."""
     missing = None
-    for c in REQUIRED[name]:
+    for c in SPECS[name].required:
         cond = F.col(c).isNull()
         missing = cond if missing is None else (missing | cond)
     kept = unique.where(~missing)

@@ -156,15 +156,14 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     """
     spec = SPECS[name]
     path = table_path(location, name) if fmt == "parquet" else f"{location.rstrip('/')}/{name}"
-    file_schema = spark.read.format(fmt).load(path).schema
-    found = {f.name: f.dataType for f in file_schema.fields}
+    df = spark.read.format(fmt).load(path)
+    found = {f.name: f.dataType for f in df.schema.fields}
     for f in spec.schema.fields:
         if f.name not in found:
             raise ValueError(f"{name}: column {f.name} is missing")
         if not _lossless(found[f.name], f.dataType):
             raise ValueError(f"{name}: column {f.name} is {found[f.name].simpleString()}, "
                              f"which does not convert to {f.dataType.simpleString()} without loss")
-    df = spark.read.format(fmt).schema(file_schema).load(path)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,8 +9,6 @@ from stockflow.session import build_session
 def spark():
     session = build_session("local[*]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stockflow-test-"))
     yield session
 
 

@@ -38,6 +38,31 @@ def test_update_products_checks_other_ids(spark):
     assert new.count() == 3
 
 
+def test_repeated_and_clashing_edits_keep_rows_and_barcodes_apart(spark):
+    products = _products(spark, [(1, "Tea", "1.00", "a"), (2, "Milk", "2.00", "b"), (3, "Salt", "1.00", None)])
+    edits = [(0, 1, "Tea 1", "C"), (1, 3, "Salt", "c "), (2, 1, "Tea 2", "d"), (3, 3, "Salt 2", "A"), (4, 2, "Milk", "á"), (5, 1, " ", "e"), (6, 3, "Salt 3", None)]
+    changes = spark.createDataFrame(edits, "seq long, id long, name string, barcode string").selectExpr(
+        "*", "cast(1 as decimal(10,2)) as price", "cast(null as decimal(10,2)) as cost", "5L as stock", "'x' as category")
+    verdicts, new = md.update_products(products, changes)
+    assert sorted((r.id, r.accepted, r.reason or "") for r in verdicts.collect()) == [
+        (1, False, "missing_name"), (1, True, ""), (1, True, ""), (2, False, "duplicate_barcode"),
+        (3, False, "duplicate_barcode"), (3, True, ""), (3, True, "")]
+    assert sorted((r.id, r.name, r.barcode) for r in new.collect()) == [(1, "Tea 2", "d"), (2, "Milk", "b"), (3, "Salt 3", None)]
+
+
+def test_supplier_edits_run_in_sequence(spark):
+    old = datetime(2020, 1, 1)
+    suppliers = spark.createDataFrame([(1, "A", None, "1", None, None, old, old), (2, "B", None, "2", None, None, old, old)],
+                                      "id long, name string, contact_person string, phone string, email string, address string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    edits = [(0, 1, "A2", "1"), (1, 1, "A2", "1"), (2, 1, "", "9"), (3, 2, "B ", "2"), (4, 7, "New", "3")]
+    changes = spark.createDataFrame(edits, "seq long, id long, name string, phone string").selectExpr(
+        "*", "cast(null as string) as contact_person", "cast(null as string) as email", "cast(null as string) as address")
+    verdicts, new = md.update_suppliers(suppliers, changes, F.lit("2026-01-01").cast("timestamp_ntz"))
+    found = sorted((r.id, r.accepted, r.changed, r.name or "") for r in verdicts.collect())
+    assert found == [(1, False, False, "A2"), (1, True, False, "A2"), (1, True, True, "A2"), (2, True, False, "B"), (7, False, False, "")]
+    assert sorted((r.id, r.name, r.updated_at.year) for r in new.collect()) == [(1, "A2", 2026), (2, "B", 2020)]
+
+
 def test_deletes_blocked_by_references(spark):
     customers = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, name string")
     orders = spark.createDataFrame([(10, 1), (11, 1), (12, None)], "id long, customer_id long")

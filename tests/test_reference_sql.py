@@ -11,12 +11,6 @@ from stockflow.plans import lookups, masterdata, reports, stock_views
 from stockflow.sources.tables import SHOP_TABLES
 
 PAIRS = {
-    "inventory_status": (stock_views.inventory_status, stock_views.INVENTORY_STATUS_SQL),
-    "low_stock_report": (stock_views.low_stock_report, stock_views.LOW_STOCK_REPORT_SQL),
-    "excess_stock_report": (stock_views.excess_stock_report, stock_views.EXCESS_STOCK_REPORT_SQL),
-    "report_preview": (stock_views.report_preview, stock_views.REPORT_PREVIEW_SQL),
-    "inventory_status_fixed": (stock_views.inventory_status_fixed, stock_views.INVENTORY_STATUS_FIXED_SQL),
-    "inventory_status_detailed": (stock_views.inventory_status_detailed, stock_views.INVENTORY_STATUS_DETAILED_SQL),
     "sync_product_stock": (stock_views.sync_product_stock, stock_views.SYNC_PRODUCT_STOCK_SQL),
     "insert_missing_inventory": (stock_views.insert_missing_inventory, stock_views.INSERT_MISSING_INVENTORY_SQL),
     "seed_inventory": (stock_views.seed_inventory, stock_views.SEED_INVENTORY_SQL),
