@@ -139,7 +139,7 @@ def _passages(words: Column, breaks: Column, anchors: list[str], lengths: list[i
     places = F.filter(F.transform(words, lambda x, k: F.when(F.array_contains(known, x), k)), lambda k: k.isNotNull())
     starts = F.filter(F.array_distinct(breaks), lambda k: F.exists(places, lambda at: (at >= k) & (at < k + reach)))
     runs = F.transform(starts, lambda k: F.transform(F.array(*map(F.lit, lengths)), lambda n: F.slice(words, k + 1, n)))
-    return F.array_distinct(F.flatten(runs))
+    return F.flatten(runs)
 
 
 def find_notices(files: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = 0.6) -> DataFrame:
@@ -160,20 +160,21 @@ def find_notices(files: DataFrame, templates: dict[str, list[str]] | None = None
     lines = F.transform(split_lines(F.col("text")), words_of)
     rows = files.where(F.col("text").rlike(anchor)).select("path", lines.alias("lines"), two_clauses.alias("two_clauses"))
     before = F.aggregate("lines", F.array(F.lit(0)), lambda found, line: F.concat(found, F.array(F.element_at(found, -1) + F.size(line))))
-    rows = rows.select("path", "two_clauses", F.flatten("lines").alias("all"), before.alias("breaks"))
-    passages = rows.select("path", "two_clauses", F.explode(_passages(F.col("all"), F.col("breaks"), anchors, sorted(set(lengths)))).alias("words"))
+    # Numbered, so that rows which repeat a path aren't added up.
+    rows = rows.select("path", "two_clauses", F.monotonically_increasing_id().alias("row"), F.flatten("lines").alias("all"), before.alias("breaks"))
+    passages = rows.select("path", "two_clauses", "row", F.posexplode(_passages(F.col("all"), F.col("breaks"), anchors, sorted(set(lengths)))).alias("passage", "words"))
     # One row for each different word of a passage, then one sum for each template.
     table = F.create_map(*[x for word, weight in weights.items() for x in (F.lit(word), F.lit(weight))])
     # Each word's weight in every template, so that one look-up serves them all.
     by_word = {word: [vector.get(word, 0.0) for _, vector in vectors] for word in vocabulary}
     entries = F.from_json(F.lit(json.dumps(by_word)), "map<string,array<double>>")
-    counted = passages.select("path", "two_clauses", "words", F.explode(F.array_distinct("words")).alias("word"))
+    counted = passages.select("path", "two_clauses", "row", "passage", "words", F.explode(F.array_distinct("words")).alias("word"))
     counted = counted.select(
-        "path", "two_clauses", F.xxhash64("words").alias("passage"), F.try_element_at(entries, F.col("word")).alias("entries"),
+        "path", "two_clauses", "row", "passage", F.try_element_at(entries, F.col("word")).alias("entries"),
         (F.size(F.filter("words", lambda x: x == F.col("word"))) * F.coalesce(F.try_element_at(table, F.col("word")), F.lit(weights[""]))).alias("weight"),
     )
     products = [F.coalesce(F.sum(F.col("weight") * F.col("entries")[k]), F.lit(0.0)).alias(f"product_{k}") for k in range(len(vectors))]
-    scored = counted.groupBy("path", "two_clauses", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), *products)
+    scored = counted.groupBy("path", "two_clauses", "row", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), *products)
     order = {name: -k for k, name in enumerate(sorted(templates))}
 
     def fit(k: int, name: str) -> Column:

@@ -21,7 +21,7 @@ EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+
 ISSUED_KEY = r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,}+)(?![0-9A-Za-z])"
 # Long hexadecimal numbers are keys only behind a name that says so; others are checksums.
 HEX_KEY = r"[0-9a-fA-F]{32,}+(?![0-9A-Za-z])"
-NAMED_KEY = r"(?<=(?i:token|secret|key|passwd|password|credential|bearer|authorization)[\"']?[ ]{0,3}[=: ][ ]{0,3}[\"']?)" + HEX_KEY
+NAMED_KEY = r"(?<![0-9A-Za-z])(?=[0-9a-fA-F]{32})(?<=(?i:token|secret|key|passwd|password|credential|bearer|authorization)[\"']?[ ]{0,3}[=: ][ ]{0,3}[\"']?)" + HEX_KEY
 # Length of an account number (IBAN) by country.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
