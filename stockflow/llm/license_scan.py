@@ -129,17 +129,10 @@ def _anchors(vectors: list[tuple[str, dict[str, float]]], threshold: float) -> l
     return sorted(anchors)
 
 
-def _passages(words: Column, breaks: Column, anchors: list[str], lengths: list[int]) -> Column:
-    """Runs of ``words`` as long as each template, from every line start with an anchor in reach.
-
-    ``breaks`` are the numbers of words before each line. How a notice is wrapped makes
-    no difference, since runs are measured in words.
-    """
-    known, reach = F.array(*map(F.lit, anchors)), F.lit(max(lengths))
-    places = F.filter(F.transform(words, lambda x, k: F.when(F.array_contains(known, x), k)), lambda k: k.isNotNull())
-    starts = F.filter(F.array_distinct(breaks), lambda k: F.exists(places, lambda at: (at >= k) & (at < k + reach)))
-    runs = F.transform(starts, lambda k: F.transform(F.array(*map(F.lit, lengths)), lambda n: F.slice(words, k + 1, n)))
-    return F.flatten(runs)
+def _starts(words: Column, breaks: Column, anchors: list[str], reach: int) -> Column:
+    """Those of ``breaks``, the numbers of words before each line, with an anchor among the next ``reach`` words."""
+    places = F.filter(F.transform(words, lambda x, k: F.when(x.isin(anchors), k)), lambda k: k.isNotNull())
+    return F.filter(F.array_distinct(breaks), lambda k: F.exists(places, lambda at: (at >= k) & (at < k + reach)))
 
 
 def find_notices(files: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = 0.6) -> DataFrame:
@@ -160,9 +153,14 @@ def find_notices(files: DataFrame, templates: dict[str, list[str]] | None = None
     lines = F.transform(split_lines(F.col("text")), words_of)
     rows = files.where(F.col("text").rlike(anchor)).select("path", lines.alias("lines"), two_clauses.alias("two_clauses"))
     before = F.aggregate("lines", F.array(F.lit(0)), lambda found, line: F.concat(found, F.array(F.element_at(found, -1) + F.size(line))))
-    # Numbered, so that rows which repeat a path aren't added up.
-    rows = rows.select("path", "two_clauses", F.monotonically_increasing_id().alias("row"), F.flatten("lines").alias("all"), before.alias("breaks"))
-    passages = rows.select("path", "two_clauses", "row", F.posexplode(_passages(F.col("all"), F.col("breaks"), anchors, sorted(set(lengths)))).alias("passage", "words"))
+    rows = rows.select("path", "two_clauses", F.flatten("lines").alias("all"), before.alias("breaks"))
+    # Runs are measured in words, so it makes no difference how a notice is wrapped.
+    starts = _starts(F.col("all"), F.col("breaks"), anchors, max(lengths))
+    # Rows are numbered, so that those which repeat a path aren't added up.
+    rows = rows.select("path", "two_clauses", "all", starts.alias("starts"), F.monotonically_increasing_id().alias("row"))
+    passages = rows.select("path", "two_clauses", "row", "all", F.explode("starts").alias("start"))
+    passages = passages.select("*", F.explode(F.array(*map(F.lit, sorted(set(lengths))))).alias("length"))
+    passages = passages.select("path", "two_clauses", "row", F.struct("start", "length").alias("passage"), F.slice("all", F.col("start") + 1, F.col("length")).alias("words"))
     # One row for each different word of a passage, then one sum for each template.
     table = F.create_map(*[x for word, weight in weights.items() for x in (F.lit(word), F.lit(weight))])
     # Each word's weight in every template, so that one look-up serves them all.
