@@ -1,15 +1,14 @@
 """Skew-safe running sums and running balances.
 
 A window partitioned only by product puts every movement of a hot product
-into one task. Here each key's rows are first cut into chunks (by default
-the calendar day of the leading ordering column), scanned inside each
-``(key, chunk)`` partition, and then stitched together with a small window
-over per-chunk summaries: a two-level parallel prefix scan. The chunk
-summary table has one row per key and day, so it stays small whatever the
-skew, and the big side is never shuffled twice.
-
-``chunk`` must not decrease along the ordering of a key (a date derived from
-the first ordering column does that).
+into one task. Here each key's rows are first cut into chunks, scanned inside
+each ``(key, chunk)`` partition, and then stitched together with a small window
+over per-chunk summaries: a two-level parallel prefix scan. The summary table
+has one row per key and chunk, so it stays small whatever the skew.
+
+``chunk`` must not decrease along the ordering of a key. The calendar day of the
+first ordering column does that; :func:`stockflow.functions.order.chunk_of`
+bounds the rows of a chunk as well, for histories with very busy days.
 """
 
 from __future__ import annotations

@@ -5,8 +5,8 @@ become rows of one movement table. A movement is a signed change (``delta``)
 or an absolute reset (``set_to``, a stock-take). Per product the movements
 run in ledger order ``(created_at, kind rank, event_id, line_id)`` from the
 opening stock in ``inventory``; balances come from the chunked prefix scan
-in :mod:`stockflow.functions.scan`, so the best-selling product is spread
-over one task per day instead of one task overall.
+in :mod:`stockflow.functions.scan`, over chunks of a bounded number of rows, so
+the best-selling product is spread over many tasks, even if it sold on one day.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.labels import (
     CHANGE_TYPE_LABELS, DEFAULT_MAX_STOCK, DEFAULT_MIN_STOCK, REFERENCE_TYPE_LABELS, decode,
 )
-from stockflow.functions.scan import day_chunk, running_balances
+from stockflow.functions.order import CHUNK_BIT, chunk_of, store_in_order
+from stockflow.functions.scan import running_balances
 from stockflow.functions.text import clean_text, is_blank
 from stockflow.operators.status import DOC_ORDER, DOC_RECEIPT, duplicate_seq_flag
 
@@ -150,8 +151,7 @@ def stock_movements(orders: DataFrame, items: DataFrame, status_verdicts: DataFr
 
 # ------------------------------------------------------------- balances
 
-def post_movements(movements: DataFrame, inventory: DataFrame, order: list[str] | None = None,
-                   chunk: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def post_movements(movements: DataFrame, inventory: DataFrame, chunk_bits: int = CHUNK_BIT) -> tuple[DataFrame, DataFrame]:
     """Chain balances per product; returns (posted rows, rejected rows).
 
     Opening stock is ``inventory.quantity``. A product without an inventory
@@ -159,24 +159,26 @@ def post_movements(movements: DataFrame, inventory: DataFrame, order: list[str]
     cancellation and issue movements before that are rejected
     (``no_inventory_row``) and change nothing. Posted rows gain
     ``before_quantity``, ``after_quantity`` and ``quantity_change``.
+
+    The movements are stored once in ledger order, then balanced in chunks of at
+    most ``2 ** chunk_bits`` rows.
     """
-    order = order or LEDGER_ORDER
     m = movements.withColumn("_kind_rank", kind_rank(F.col("kind")))
     inv = inventory.select("product_id", F.col("quantity").alias("_opening"), F.lit(True).alias("_has_row"))
     m = m.join(inv, "product_id", "left")
-    key = F.struct(*[F.col(c) for c in order])
+    key = F.struct(*LEDGER_ORDER)
     starts = (m.where(F.col("_has_row").isNull() & F.col("kind").isin("receipt", "stock_take"))
               .groupBy("product_id").agg(F.min(key).alias("_start")))
     m = m.join(starts, "product_id", "left")
     ok = F.col("_has_row").isNotNull() | (F.col("_start").isNotNull() & (key >= F.col("_start")))
-    m = m.withColumn("_ok", ok)
+    m = store_in_order(m.withColumn("_ok", ok), ["product_id", *LEDGER_ORDER], "_place")
     rejected = (m.where(~F.col("_ok")).select(*movements.columns)
                 .withColumn("reason", F.lit("no_inventory_row")))
     posted = m.where(F.col("_ok")).withColumn("_opening", F.coalesce(F.col("_opening"), F.lit(0)))
-    posted = running_balances(posted, ["product_id"], order, chunk if chunk is not None else day_chunk(order[0]),
+    posted = running_balances(posted, ["product_id"], LEDGER_ORDER, chunk_of("_place", chunk_bits),
                               F.col("delta"), F.col("set_to"), F.col("_opening"))
     posted = posted.withColumn("quantity_change", F.col("after_quantity") - F.col("before_quantity"))
-    return posted.drop("_has_row", "_start", "_ok", "_opening"), rejected
+    return posted.drop("_has_row", "_start", "_ok", "_opening", "_place"), rejected
 
 
 def ledger_rows(posted: DataFrame) -> DataFrame:

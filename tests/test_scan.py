@@ -4,7 +4,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from stockflow.functions.ids import assign_ids
+from stockflow.functions.order import chunk_of, store_in_order
 from stockflow.functions.scan import day_chunk, prefix_scan, running_balances
+from stockflow.operators.ledger import post_movements
 
 
 def _serial_balances(rows, opening):
@@ -69,6 +71,29 @@ def test_prefix_scan_inclusive_and_exclusive(spark):
 def test_assign_ids_dense_in_order(spark):
     ids = random.Random(3).sample(range(1, 10 ** 12), 3000)
     df = spark.createDataFrame([(i,) for i in ids], "id long")
-    out = assign_ids(df, "id", "new_id", buckets=64)
+    out = assign_ids(df, "id", "new_id")
     got = {r.id: r.new_id for r in out.collect()}
     assert got == {v: n for n, v in enumerate(sorted(ids), start=1)}
+
+
+def test_busy_day_is_cut_into_chunks_of_bounded_size(spark):
+    rnd = random.Random(11)
+    # Made-up movements: one product, half of them on one day at the same time, half without a time.
+    rows = [("stock_take" if rnd.random() < 0.05 else "receipt" if rnd.random() < 0.5 else "sale", seq, 1, datetime(2024, 1, 1) if seq % 2 else None)
+            for seq in range(1, 1001)]
+    amounts = {seq: rnd.randint(1, 9) for _, seq, _, _ in rows}
+    typed = [(k, s, 0, p, None if k == "stock_take" else amounts[s] * (-1 if k == "sale" else 1), amounts[s] if k == "stock_take" else None, at)
+             for k, s, p, at in rows]
+    moves = spark.createDataFrame(typed, "kind string, event_id long, line_id long, product_id long, delta long, set_to long, created_at timestamp_ntz")
+    stock = spark.createDataFrame([(1, 50)], "product_id long, quantity long")
+    posted, rejected = post_movements(moves, stock, chunk_bits=5)
+    got = {r.event_id: (r.before_quantity, r.after_quantity) for r in posted.collect()}
+    rank, left, expected = {"sale": 1, "receipt": 3, "stock_take": 5}, 50, {}
+    for kind, seq, _, _, delta, set_to, at in sorted(typed, key=lambda r: (r[6] or datetime.min, rank[r[0]], r[1])):
+        before, left = left, left + delta if set_to is None else set_to
+        expected[seq] = before, left
+    assert got == expected and rejected.isEmpty()
+    placed = store_in_order(moves, ["created_at", "event_id"], "place")
+    sizes = placed.groupBy(chunk_of("place", 5).alias("chunk")).count().collect()
+    assert max(r["count"] for r in sizes) <= 32 and len(sizes) >= 1000 / 32
+    assert [r.event_id for r in placed.orderBy("place").collect()] == [r.event_id for r in moves.orderBy("created_at", "event_id").collect()]
