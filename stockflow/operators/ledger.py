@@ -151,6 +151,19 @@ def stock_movements(orders: DataFrame, items: DataFrame, status_verdicts: DataFr
 
 # ------------------------------------------------------------- balances
 
+def _with_opening(movements: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Movements with their product's opening stock, and ``_ok``: whether a stock row exists by then."""
+    m = movements.withColumn("_kind_rank", kind_rank(F.col("kind")))
+    inv = inventory.select("product_id", F.col("quantity").alias("_opening"), F.lit(True).alias("_has_row"))
+    m = m.join(inv, "product_id", "left")
+    key = F.struct(*LEDGER_ORDER)
+    starts = (m.where(F.col("_has_row").isNull() & F.col("kind").isin("receipt", "stock_take"))
+              .groupBy("product_id").agg(F.min(key).alias("_start")))
+    m = m.join(starts, "product_id", "left")
+    ok = F.col("_has_row").isNotNull() | (F.col("_start").isNotNull() & (key >= F.col("_start")))
+    return m.withColumns({"_ok": ok, "_opening": F.coalesce("_opening", F.lit(0))})
+
+
 def post_movements(movements: DataFrame, inventory: DataFrame, chunk_bits: int = CHUNK_BIT) -> tuple[DataFrame, DataFrame]:
     """Chain balances per product; returns (posted rows, rejected rows).
 
@@ -163,19 +176,10 @@ def post_movements(movements: DataFrame, inventory: DataFrame, chunk_bits: int =
     The movements are stored once in ledger order, then balanced in chunks of at
     most ``2 ** chunk_bits`` rows.
     """
-    m = movements.withColumn("_kind_rank", kind_rank(F.col("kind")))
-    inv = inventory.select("product_id", F.col("quantity").alias("_opening"), F.lit(True).alias("_has_row"))
-    m = m.join(inv, "product_id", "left")
-    key = F.struct(*LEDGER_ORDER)
-    starts = (m.where(F.col("_has_row").isNull() & F.col("kind").isin("receipt", "stock_take"))
-              .groupBy("product_id").agg(F.min(key).alias("_start")))
-    m = m.join(starts, "product_id", "left")
-    ok = F.col("_has_row").isNotNull() | (F.col("_start").isNotNull() & (key >= F.col("_start")))
-    m = store_in_order(m.withColumn("_ok", ok), ["product_id", *LEDGER_ORDER], "_place")
+    m = store_in_order(_with_opening(movements, inventory), ["product_id", *LEDGER_ORDER], "_place")
     rejected = (m.where(~F.col("_ok")).select(*movements.columns)
                 .withColumn("reason", F.lit("no_inventory_row")))
-    posted = m.where(F.col("_ok")).withColumn("_opening", F.coalesce(F.col("_opening"), F.lit(0)))
-    posted = running_balances(posted, ["product_id"], LEDGER_ORDER, chunk_of("_place", chunk_bits),
+    posted = running_balances(m.where(F.col("_ok")), ["product_id"], LEDGER_ORDER, chunk_of("_place", chunk_bits),
                               F.col("delta"), F.col("set_to"), F.col("_opening"))
     posted = posted.withColumn("quantity_change", F.col("after_quantity") - F.col("before_quantity"))
     return posted.drop("_has_row", "_start", "_ok", "_opening", "_place"), rejected
@@ -199,9 +203,29 @@ def close_inventory(ledger: DataFrame, inventory: DataFrame) -> DataFrame:
     partial-then-final aggregate that a hot product cannot skew.
     """
     key = F.struct("created_at", kind_rank(F.col("kind")), "event_id", "line_id")
-    last = ledger.groupBy("product_id").agg(
-        F.max_by("after_quantity", key).alias("_q"), F.max("created_at").alias("_at"),
-        F.lit(True).alias("_posted"))
+    last = ledger.groupBy("product_id").agg(F.max_by("after_quantity", key).alias("_q"), F.max("created_at").alias("_at"))
+    return _closing_rows(last, inventory)
+
+
+def close_movements(movements: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Closing stock as by :func:`close_inventory`, from movements that have no balances yet.
+
+    A product closes at its last stock-take, or else its opening stock, plus all later
+    changes. Both are aggregates, so no movement needs its own balance.
+    """
+    rows = _with_opening(movements, inventory).where("_ok").withColumn("_key", F.struct(*LEDGER_ORDER))
+    takes = rows.where("set_to is not null").groupBy("product_id").agg(
+        F.max("_key").alias("_take"), F.max_by("set_to", "_key").alias("_counted"))
+    later = F.col("_take").isNull() | (F.col("_key") > F.col("_take"))
+    last = rows.join(takes, "product_id", "left").groupBy("product_id").agg(
+        (F.coalesce(F.max("_counted"), F.max("_opening")) + F.sum(F.when(later, F.coalesce("delta", F.lit(0))).otherwise(0))).alias("_q"),
+        F.max("created_at").alias("_at"))
+    return _closing_rows(last, inventory)
+
+
+def _closing_rows(last: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Inventory after the ledger, from each moved product's closing stock ``_q`` and last time ``_at``."""
+    last = last.withColumn("_posted", F.lit(True))
     inv = inventory.select("product_id", "quantity", "min_stock_level", "max_stock_level", "last_updated")
     j = inv.join(last, "product_id", "full_outer")
     has_row = F.col("quantity").isNotNull()

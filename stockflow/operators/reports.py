@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.labels import DEFAULT_MAX_STOCK, DEFAULT_MIN_STOCK
 from stockflow.functions.money import format_money
 from stockflow.functions.scan import day_chunk, prefix_scan
 from stockflow.functions.text import clean_text, fold_key
-from stockflow.operators.ledger import KINDS, kind_rank
+from stockflow.operators.ledger import KINDS, LEDGER_ORDER, kind_rank
 
 AMOUNT = "decimal(38,2)"
 SHEET_LINES = ("array<struct<product_id:bigint,product_name:string,price:decimal(10,2),"
@@ -89,6 +89,50 @@ def value_stock(closing: DataFrame, receipts: DataFrame, receipt_items: DataFram
         "product_id", "quantity", units.alias("received_units"), value.cast(AMOUNT).alias("stock_value"))
 
 
+def stockouts(posted: DataFrame, inventory: DataFrame, start: str, end: str) -> DataFrame:
+    """How often and how long each product had no stock from ``start`` up to ``end``, and units sold beyond stock.
+
+    Stock opens as in ``inventory``; products without a stock row aren't out before
+    their first movement. ``posted`` holds posted movements with their balances.
+    Only moments at which a product runs out or is back in stock are compared, through
+    prefix scans, so a best seller's history is spread over many tasks.
+    """
+    first, last = (F.lit(x).cast("timestamp_ntz") for x in (start, end))
+    moved = posted.select("product_id", F.greatest("created_at", first).alias("at"), F.struct(*LEDGER_ORDER).alias("_key"), (F.col("after_quantity") <= 0).alias("out"))
+    opening = inventory.select("product_id", first.alias("at"), (F.col("quantity") <= 0).alias("out"))
+    # The opening has no key and so comes before all movements of its moment.
+    states = (moved.where(F.col("at") < last).unionByName(opening, allowMissingColumns=True).groupBy("product_id", "at")
+              .agg(F.coalesce(F.max_by("out", "_key"), F.max(F.when(F.col("_key").isNull(), F.col("out")))).alias("out")))
+    products = inventory.select("product_id").union(posted.select("product_id")).distinct()
+    states = states.unionByName(products.select("product_id", last.alias("at"), F.lit(False).alias("out")))
+    seen = prefix_scan(states, ["product_id"], ["at"], day_chunk("at"), lasts={"_was": F.col("out")}, inclusive=False)
+    turns = seen.where(F.col("out") != F.coalesce("_was", F.lit(False)))
+    turns = prefix_scan(turns, ["product_id"], ["at"], day_chunk("at"), lasts={"_since": F.col("at")}, inclusive=False)
+    length = F.timestamp_diff("SECOND", F.col("_since"), F.col("at"))
+    spells = turns.where("not out").groupBy("product_id").agg(
+        F.count("*").alias("stockouts"), F.sum(length).alias("out_seconds"), F.max(length).alias("longest_seconds"))
+    beyond = F.greatest(F.lit(0), -F.col("delta") - F.greatest(F.lit(0), F.col("before_quantity")))
+    oversold = posted.where("kind = 'sale'").groupBy("product_id").agg(F.sum(beyond).alias("oversold_units"))
+    found = products.join(spells, "product_id", "left").join(oversold, "product_id", "left")
+    return found.select("product_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stockouts", "out_seconds", "longest_seconds", "oversold_units")])
+
+
+def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers who bought again, and what they spent, per month of first purchase and month.
+
+    Purchases are summed per customer and month first, so the counter customer costs no more than others.
+    """
+    known = customers.select(F.col("id").alias("customer_id"))
+    bought = (orders.where("status = 'completed' and created_at is not null").join(known, "customer_id", "left_semi")
+              .groupBy("customer_id", _month("created_at").alias("month")).agg(F.sum("final_amount").alias("spent")))
+    cohorts = bought.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sums = bought.join(cohorts, "customer_id").groupBy("cohort", "month").agg(
+        F.count("*").alias("active_customers"), F.sum("spent").cast(AMOUNT).alias("revenue"))
+    # One row per pair of months: all customers of a cohort are active in its first month.
+    size = F.first("active_customers").over(Window.partitionBy("cohort").orderBy("month"))
+    return sums.select("cohort", "month", size.alias("cohort_size"), "active_customers", "revenue")
+
+
 def plan_purchases(products: DataFrame, inventory: DataFrame, suppliers: DataFrame, receipts: DataFrame,
                    receipt_items: DataFrame) -> DataFrame:
     """What to order of each product low on stock: up to its maximum, where it was last bought."""

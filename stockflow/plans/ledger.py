@@ -42,14 +42,11 @@ def rebuild_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    ledger, _ = ledger_of(t)
-    return lg.close_inventory(ledger, t.inventory)
+    return lg.close_movements(movements_of(t), t.inventory)
 
 
 def daily_low_stock_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    ledger, _ = ledger_of(t)
-    return lg.low_stock_alert(lg.close_inventory(ledger, t.inventory), t.products)
+    return lg.low_stock_alert(close_inventory(spark, data_dir), Tables(spark, data_dir).products)
 
 
 def inventory_log_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,23 @@ def monthly_stock_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     moves = movements_of(t)
-    posted, _ = lg.post_movements(moves, t.inventory)
-    closing = lg.close_inventory(posted, t.inventory)
+    closing = lg.close_movements(moves, t.inventory)
     # Receipts are always posted, so their movements are the layers.
     return reports.value_stock(closing, moves.where("kind = 'receipt'"), t.stock_in_items, t.products)
 
 
+def measure_stockouts(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2026-01-01") -> DataFrame:
+    """Stock-outs per product from midnight of ``start`` up to midnight of ``end``."""
+    t = Tables(spark, data_dir)
+    posted, _ = lg.post_movements(movements_of(t), t.inventory)
+    return reports.stockouts(posted, t.inventory, start, end)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.retention(t.sales_orders, t.customers)
+
+
 def plan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.plan_purchases(t.products, t.inventory, t.suppliers, t.stock_in, t.stock_in_items)

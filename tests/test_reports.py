@@ -57,6 +57,43 @@ def test_stock_is_valued_first_in_first_out(spark, shop):
     assert got == expected and got
 
 
+def test_time_without_stock(spark, shop):
+    folder, ledger = shop
+    first, last = datetime(2024, 1, 1), datetime(2026, 1, 1)
+    opening = {r.product_id: r.quantity for r in read_table(spark, folder, "inventory").collect()}
+    expected = {}
+    for product in opening.keys() | ledger.keys():
+        states = {first: opening[product] <= 0} if product in opening else {}
+        for row in ledger[product]:
+            states[max(row.created_at or first, first)] = row.after_quantity <= 0
+        spells, since = [], None
+        for at, out in [*((at, out) for at, out in sorted(states.items()) if at < last), (last, False)]:
+            if since is not None and not out:
+                spells.append(int((at - since).total_seconds()))
+            since = (since or at) if out else None
+        beyond = sum(max(0, r.quantity - max(0, r.before_quantity)) for r in ledger[product] if r.kind == "sale")
+        expected[product] = (len(spells), sum(spells), max(spells, default=0), beyond)
+    got = {r[0]: tuple(r)[1:] for r in jobs.measure_stockouts(spark, folder).collect()}
+    assert got == expected and any(x[0] > 1 for x in got.values())
+
+
+def test_customers_who_buy_again(spark, shop):
+    folder, _ = shop
+    known = {r.id for r in read_table(spark, folder, "customers").collect()}
+    spent = defaultdict(lambda: defaultdict(Decimal))
+    for r in read_table(spark, folder, "sales_orders").collect():
+        if r.status == "completed" and r.created_at and r.customer_id in known:
+            spent[r.customer_id][r.created_at.date().replace(day=1)] += r.final_amount
+    expected, sizes = defaultdict(lambda: [0, Decimal(0)]), defaultdict(int)
+    for months in spent.values():
+        sizes[min(months)] += 1
+        for month, amount in months.items():
+            entry = expected[min(months), month]
+            entry[0], entry[1] = entry[0] + 1, entry[1] + amount
+    got = {(r.cohort, r.month): (r.cohort_size, r.active_customers, r.revenue) for r in jobs.customer_retention(spark, folder).collect()}
+    assert got == {k: (sizes[k[0]], *v) for k, v in expected.items()} and got
+
+
 def test_sales_by_month_and_category(spark):
     products = spark.createDataFrame(
         [(1, " Tea ", Decimal("1.00")), (2, "téa", None), (3, " ", Decimal("2.00"))], "id long, category string, cost decimal(10,2)")
