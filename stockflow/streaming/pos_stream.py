@@ -1,12 +1,13 @@
 """Counter sales accepted or refused continuously against live stock.
 
 Requests stream in, meet the static point-of-sale catalogue in a
-stream-static join (price and opening stock), and are folded per product by
-``applyInPandasWithState`` with the state ``(stock left, last key)``. A
-request at or before the last applied ``(created_at, request_id)`` of its
-product is refused as ``late_or_duplicate``. The guard (a sale must fit the
+stream-static join (price and opening stock), and are folded by
+``applyInPandasWithState``, many products in one group (see
+:mod:`stockflow.streaming.buckets`). The state per product is the stock left and
+the last key. A request at or before the last applied ``(created_at, request_id)``
+of its product is refused as ``late_or_duplicate``. The guard (a sale must fit the
 stock left) makes each product's requests depend on the ones before, so the
-fold walks one product's rows of one micro-batch; the state keeps memory
+fold walks the rows of one micro-batch; the state keeps memory
 bounded by the catalogue.
 """
 
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stockflow.session import ship_package
+from stockflow.streaming.buckets import by_bucket, load_products, rows_in_order, store_products
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -33,64 +34,42 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("stock", T.LongType()),
-    T.StructField("known", T.BooleanType()),
-    T.StructField("last_ts", T.LongType()),
-    T.StructField("last_id", T.LongType()),
-])
-
-_NULL_TS = np.iinfo(np.int64).min
+STATE = "product array<bigint>, stock array<bigint>, last_ts array<bigint>, last_id array<bigint>"
 
 
-def _fold_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    ts = pd.to_datetime(pdf["created_at"])
-    pdf["_ts"] = np.where(ts.isna().to_numpy(), _NULL_TS, ts.values.astype("datetime64[us]").astype(np.int64))
-    pdf = pdf.sort_values(["_ts", "request_id"], kind="mergesort").reset_index(drop=True)
-    if state.exists:
-        stock, known, last_ts, last_id = state.get
-    else:
-        known = bool(pdf["_known"].iloc[0])
-        stock = int(pdf["_stock"].iloc[0]) if known else None
-        last_ts, last_id = None, None
-
-    n = len(pdf)
-    accepted = np.zeros(n, dtype=bool)
-    reason = np.empty(n, dtype=object)
-    after = np.empty(n, dtype=object)
-    qty = pdf["quantity"].to_numpy()
-    for i, (t, rid) in enumerate(zip(pdf["_ts"].to_numpy(), pdf["request_id"].to_numpy())):
-        if last_ts is not None and (t, rid) <= (last_ts, last_id):
-            reason[i] = "late_or_duplicate"
-        elif not known:
-            reason[i] = "unknown_product"
-        elif qty[i] is None or pd.isna(qty[i]) or qty[i] < 1:
-            reason[i] = "bad_quantity"
-        elif qty[i] > stock:
-            reason[i] = "insufficient_stock"
+def _serve_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = rows_in_order(batches, ["request_id"])
+    products = load_products(state)
+    reasons, after = [], []
+    columns = ["_product", "_ts", "request_id", "_quantity", "_stock", "_known"]
+    for product, ts, request, quantity, opening, known in zip(*(rows[c].tolist() for c in columns), strict=True):
+        # A product outside the catalogue has no stock.
+        stock, *last = products.get(product) or (opening if known else None,)
+        if last and (ts, request) <= tuple(last):
+            reasons.append("late_or_duplicate")
         else:
-            stock -= int(qty[i])
-            accepted[i] = True
-        if reason[i] != "late_or_duplicate":
-            last_ts, last_id = int(t), int(rid)
-        after[i] = stock if known else None
-    state.update((stock, known, last_ts if last_ts is not None else _NULL_TS, last_id if last_id is not None else -1))
-
-    price = pdf["_price"]
-    total = [p * int(q) if ok else None for p, q, ok in zip(price, pdf["quantity"].fillna(0), accepted)]
+            reason = ("unknown_product" if stock is None else "bad_quantity" if quantity < 1
+                      else "insufficient_stock" if quantity > stock else None)
+            stock = stock if reason else stock - quantity
+            products[product] = (stock, ts, request)
+            reasons.append(reason)
+        after.append(stock)
+    store_products(state, products)
+    accepted = pd.Series([reason is None for reason in reasons])
     yield pd.DataFrame({
-        "request_id": pdf["request_id"], "product_id": pdf["product_id"], "accepted": accepted,
-        "reason": reason, "total_price": total, "stock_after": after, "created_at": pdf["created_at"],
+        "request_id": rows["request_id"], "product_id": rows["product_id"], "accepted": accepted,
+        "reason": pd.Series(reasons, dtype=object), "total_price": rows["_total"].where(accepted, None),
+        "stock_after": pd.array(after, dtype="Int64"), "created_at": rows["created_at"],
     })
 
 
 def counter_sales_stream(requests: DataFrame, pos_products: DataFrame) -> DataFrame:
     """Stateful counter sales over a stream of ``request_id, product_id, quantity, created_at``."""
     ship_package(requests.sparkSession)
-    cat = pos_products.select(F.col("id").alias("product_id"), F.col("price").alias("_price"),
-                              F.col("stock").alias("_stock"), F.lit(True).alias("_known"))
-    joined = (requests.join(cat, "product_id", "left")
-              .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False))))
-    return joined.groupBy("product_id").applyInPandasWithState(
-        _fold_requests, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    cat = pos_products.select(F.col("id").alias("product_id"), "price", "stock")
+    none = F.lit(0).cast("bigint")
+    joined = requests.join(cat, "product_id", "left").select(
+        "request_id", "product_id", "created_at", F.coalesce("quantity", none).alias("_quantity"),
+        (F.col("price") * F.col("quantity")).cast(OUTPUT_SCHEMA["total_price"].dataType).alias("_total"),
+        F.coalesce("stock", none).alias("_stock"), F.col("stock").isNotNull().alias("_known"))
+    return by_bucket(joined).applyInPandasWithState(_serve_bucket, OUTPUT_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout)
