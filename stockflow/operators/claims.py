@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.scan import prefix_scan
-from stockflow.operators.admission import ACCEPTED, LAST_ROWS, REFUSED, UNDECIDED
+from stockflow.operators.admission import ACCEPTED, REFUSED, UNDECIDED
 from stockflow.session import StagedTables, ship_package
 
 ROW = ["entry", "seq", "key", "state"]
 # Neighbouring places of the sequence that are scanned together.
 CHUNK = 10_000
+# Rows left over that one task settles faster than another round would.
+LAST_ROWS = 200_000
 
 
 def settle_claims(held: DataFrame, requests: DataFrame, last_rows: int = LAST_ROWS) -> DataFrame:
