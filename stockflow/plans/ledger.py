@@ -18,10 +18,11 @@ def process_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _status(Tables(spark, data_dir))
 
 
-def movements_of(t: Tables) -> DataFrame:
+def movements_of(t: Tables, known_only: bool = True) -> DataFrame:
+    """All movements in the tables; those of unknown products only if ``known_only`` is off."""
     counts = lg.stock_count_verdicts(t.stock_counts, t.products)
     return lg.stock_movements(t.sales_orders, t.sales_order_items, _status(t), t.stock_in_items,
-                              t.stock_out, t.stock_out_items, counts, t.products)
+                              t.stock_out, t.stock_out_items, counts, t.products if known_only else None)
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_of(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(ledger rows, rejected movements) of every movement in the tables."""
-    posted, rejected = lg.post_movements(movements_of(t), t.inventory)
+    posted, rejected = lg.post_movements(movements_of(t, known_only=False), t.inventory, t.products)
     return lg.ledger_rows(posted), rejected
 
 

@@ -81,8 +81,8 @@ class LedgerStore:
         last = max(self._read(name, schema).agg(F.max("posting")).first()[0] or 0 for name, schema in (("ledger", LEDGER), ("stock", STOCK)))
         number = F.lit(last + 1)
         staged = StagedTables(self.spark, "posting")
-        posted, rejected = lg.post_movements(movements, stock)
-        rows = staged.write(lg.ledger_rows(posted))
+        posted, rejected = lg.split_posted(staged.write(lg.balance_movements(movements, stock)))
+        rows = lg.ledger_rows(posted)
         months = rows.withColumns({"posting": number, "month": _month(F.col("created_at"))})
         # A busy month is written by many tasks, but none writes to many months.
         months.repartition("month", F.pmod(F.xxhash64("product_id"), F.lit(16))).write.mode("append").partitionBy("month").parquet(f"{self.location}/ledger")

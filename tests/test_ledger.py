@@ -171,3 +171,27 @@ def test_publish_stock_counts_and_issues(spark, small_dir):
     issues = publish_stock_issues(spark, small_dir, tempfile.mkdtemp(prefix="stockflow-issues-"))
     logs = spark.read.parquet(issues["inventory_logs"])
     assert logs.where(~F.col("notes").startswith("出库单 #")).count() == 0
+
+
+def test_movements_are_dealt_once(spark, small_dir):
+    """Long histories shouldn't be moved again and again: every row goes to its product's task one time."""
+    t = Tables(spark, small_dir)
+    sales = lg.sale_movements(t.sales_orders, t.sales_order_items).localCheckpoint()
+    posted, _ = lg.post_movements(sales, t.inventory, t.products)
+    plan = posted.select("line_id", "after_quantity")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [product_id") == 2  # all rows, and those of very busy products
+    assert "Sort [" not in plan
+
+
+def test_cut_histories_of_known_products_only(spark):
+    # Made-up movements: product 1 has many, product 2 isn't in the catalogue, product 3 has no stock row.
+    at = "timestamp_ntz'2024-01-01 00:00:00'"
+    moves = spark.range(1000).selectExpr(
+        "if(id % 50 = 0, 'stock_take', 'sale') as kind", "id as event_id", "id as line_id", "if(id < 990, 1L, id % 2 + 2) as product_id",
+        "if(id % 50 = 0, null, -1L) as delta", "if(id % 50 = 0, 100L, null) as set_to", "id as reference_id", "'' as notes", f"if(id % 3 = 0, null, {at}) as created_at")
+    stock = spark.createDataFrame([(1, 7), (2, 7)], "product_id long, quantity long")
+    products = spark.createDataFrame([(1,), (1,), (3,)], "id long")
+    posted, rejected = lg.post_movements(moves, stock, products, chunk_bits=4)
+    got = {(r.kind, r.event_id, r.line_id): (r.before_quantity, r.after_quantity) for r in posted.collect()}
+    assert got == _serial_ledger(moves.where("product_id = 1").toPandas(), {1: 7}) and len(got) == 990
+    assert {r.product_id for r in rejected.collect()} == {3} and rejected.count() == 5

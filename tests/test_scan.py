@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.ids import assign_ids
 from stockflow.functions.order import chunk_of, store_in_order
-from stockflow.functions.scan import day_chunk, prefix_scan, running_balances
+from stockflow.functions.scan import busy_day_chunk, day_chunk, prefix_scan, running_balances
 from stockflow.operators.ledger import post_movements
 
 
@@ -97,3 +97,13 @@ def test_busy_day_is_cut_into_chunks_of_bounded_size(spark):
     sizes = placed.groupBy(chunk_of("place", 5).alias("chunk")).count().collect()
     assert max(r["count"] for r in sizes) <= 32 and len(sizes) >= 1000 / 32
     assert [r.event_id for r in placed.orderBy("place").collect()] == [r.event_id for r in moves.orderBy("created_at", "event_id").collect()]
+
+
+def test_only_busy_keys_are_summed_up_by_chunk(spark):
+    t0 = datetime(2024, 1, 1)
+    rows = [(k, t0 + timedelta(hours=7 * i), i, i % 5, k == 1) for k in (1, 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "k long, ts timestamp_ntz, seq long, v long, busy boolean")
+    last = {"last": F.when(F.col("v") == 0, F.col("seq"))}
+    out = prefix_scan(df, ["k"], ["ts", "seq"], busy_day_chunk("ts", "busy"), {"run": F.col("v")}, last, inclusive=False, busy="busy")
+    plain = prefix_scan(df, ["k"], ["ts", "seq"], day_chunk("ts"), {"run": F.col("v")}, last, inclusive=False)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, plain.select(out.columns).collect()))
