@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.labels import DEFAULT_MAX_STOCK, DEFAULT_MIN_STOCK
 from stockflow.functions.money import format_money
-from stockflow.functions.scan import day_chunk, prefix_scan
+from stockflow.functions.scan import BUSY_ROWS, busy_day_chunk, day_chunk, prefix_scan
 from stockflow.functions.text import clean_text, fold_key
 from stockflow.operators.ledger import KINDS, LEDGER_ORDER, kind_rank
 
@@ -105,9 +105,13 @@ def stockouts(posted: DataFrame, inventory: DataFrame, start: str, end: str) ->
               .agg(F.coalesce(F.max_by("out", "_key"), F.max(F.when(F.col("_key").isNull(), F.col("out")))).alias("out")))
     products = inventory.select("product_id").union(posted.select("product_id")).distinct()
     states = states.unionByName(products.select("product_id", last.alias("at"), F.lit(False).alias("out")))
-    seen = prefix_scan(states, ["product_id"], ["at"], day_chunk("at"), lasts={"_was": F.col("out")}, inclusive=False)
+    # A product has hardly more states than movements.
+    busy = posted.groupBy("product_id").agg((F.count("*") > BUSY_ROWS).alias("busy")).where("busy")
+    states = states.join(F.broadcast(busy), "product_id", "left").withColumn("busy", F.coalesce("busy", F.lit(False)))
+    chunk = busy_day_chunk("at", "busy")
+    seen = prefix_scan(states, ["product_id"], ["at"], chunk, lasts={"_was": F.col("out")}, inclusive=False, busy="busy")
     turns = seen.where(F.col("out") != F.coalesce("_was", F.lit(False)))
-    turns = prefix_scan(turns, ["product_id"], ["at"], day_chunk("at"), lasts={"_since": F.col("at")}, inclusive=False)
+    turns = prefix_scan(turns, ["product_id"], ["at"], chunk, lasts={"_since": F.col("at")}, inclusive=False)
     length = F.timestamp_diff("SECOND", F.col("_since"), F.col("at"))
     spells = turns.where("not out").groupBy("product_id").agg(
         F.count("*").alias("stockouts"), F.sum(length).alias("out_seconds"), F.max(length).alias("longest_seconds"))

@@ -10,6 +10,7 @@ from stockflow.operators import ledger as lg
 from stockflow.operators import reports
 from stockflow.operators.rules import table_breaches
 from stockflow.plans.ledger import movements_of
+from stockflow.session import StagedTables
 from stockflow.sources.tables import SPECS, Tables
 
 
@@ -21,7 +22,7 @@ def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_stock_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    posted, _ = lg.post_movements(movements_of(t), t.inventory)
+    posted, _ = lg.post_movements(movements_of(t, known_only=False), t.inventory, t.products)
     return reports.monthly_statement(posted)
 
 
@@ -36,7 +37,10 @@ def value_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_stockouts(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2026-01-01") -> DataFrame:
     """Stock-outs per product from midnight of ``start`` up to midnight of ``end``."""
     t = Tables(spark, data_dir)
-    posted, _ = lg.post_movements(movements_of(t), t.inventory)
+    posted, _ = lg.post_movements(movements_of(t, known_only=False), t.inventory, t.products)
+    # Stored once without the texts, since several steps read it.
+    posted = StagedTables(spark, "posted").write(posted.select(
+        "kind", "product_id", *lg.LEDGER_ORDER, "delta", "before_quantity", "after_quantity"))
     return reports.stockouts(posted, t.inventory, start, end)
 
 
