@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import ledger as lg
 from stockflow.plans.ledger import movements_of
-from stockflow.session import new_work_dir
+from stockflow.session import StagedTables, new_work_dir
 from stockflow.sources.ledger_store import LedgerStore
 from stockflow.sources.tables import Tables
 
@@ -24,7 +24,8 @@ def extend_stored_ledger(spark: SparkSession, data_dir: str, since: datetime = N
     """
     t = Tables(spark, data_dir)
     store = LedgerStore(spark, location or new_work_dir(spark, "ledger"))
-    moves = movements_of(t)
+    # Stored, since both postings and each of their steps read them.
+    moves = StagedTables(spark, "movements").write(movements_of(t))
     is_new = F.coalesce(F.col("created_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(False))
     if not store.postings():
         store.post(moves.where(~is_new), t.inventory)
