@@ -124,13 +124,14 @@ def stockouts(posted: DataFrame, inventory: DataFrame, start: str, end: str) ->
 def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers who bought again, and what they spent, per month of first purchase and month.
 
-    Purchases are summed per customer and month first, so the counter customer costs no more than others.
+    Purchases are summed per customer and month before anything else, so the counter customer costs no more than others.
     """
     known = customers.select(F.col("id").alias("customer_id"))
-    bought = (orders.where("status = 'completed' and created_at is not null").join(known, "customer_id", "left_semi")
-              .groupBy("customer_id", _month("created_at").alias("month")).agg(F.sum("final_amount").alias("spent")))
-    cohorts = bought.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    sums = bought.join(cohorts, "customer_id").groupBy("cohort", "month").agg(
+    bought = (orders.where("status = 'completed' and created_at is not null and customer_id is not null")
+              .groupBy("customer_id", _month("created_at").alias("month")).agg(F.sum("final_amount").alias("spent"))
+              .join(known, "customer_id", "left_semi"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    sums = bought.withColumn("cohort", first).groupBy("cohort", "month").agg(
         F.count("*").alias("active_customers"), F.sum("spent").cast(AMOUNT).alias("revenue"))
     # One row per pair of months: all customers of a cohort are active in its first month.
     size = F.first("active_customers").over(Window.partitionBy("cohort").orderBy("month"))

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from stockflow.plans.reports import customer_retention
 from stockflow.operators import reports
 from stockflow.operators.rules import table_breaches
 from stockflow.plans import reports as jobs
@@ -130,3 +131,8 @@ def test_breaches_of_column_rules(spark):
     assert got == [("notes", "required", 2), ("notes", "required", 3), ("quantity", "range", 3), ("quantity", "required", 2)]
     issues = spark.createDataFrame([(1, "x" * 51, "Gift", None), (2, " " + "x" * 50, "gift", None)], "id long, reference_no string, reason string, created_by string")
     assert {tuple(r)[1:] for r in table_breaches(issues, SPECS["stock_out"]).collect()} == {("reference_no", "length", 1), ("reason", "enum", 1)}
+
+
+def test_retention_sums_up_purchases_before_it_looks_up_customers(spark, small_dir):
+    plan = customer_retention(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Join LeftSemi")[-1]
