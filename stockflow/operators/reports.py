@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.labels import DEFAULT_MAX_STOCK, DEFAULT_MIN_STOCK
+from stockflow.functions.lookup import busy_keys, join_busy
 from stockflow.functions.money import format_money
 from stockflow.functions.scan import BUSY_ROWS, busy_day_chunk, day_chunk, prefix_scan
 from stockflow.functions.text import clean_text, fold_key
@@ -40,7 +41,8 @@ def monthly_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
     done = orders.where("status = 'completed'").select(F.col("id").alias("order_id"), _month("created_at").alias("month"))
     costs = products.select(F.col("id").alias("product_id"), F.coalesce("cost", F.lit(0).cast("decimal(10,2)")).alias("_cost"))
     goods = costs.join(product_categories(products), "product_id")
-    lines = items.where("quantity > 0").join(done, "order_id").join(goods, "product_id")
+    sold = items.where("quantity > 0").join(done, "order_id")
+    lines = join_busy(sold, goods, "product_id", "id", busy=busy_keys(items, "product_id", "id"))
     per_order = lines.groupBy("order_id", "month", "category").agg(
         F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue"), F.sum(F.col("quantity") * F.col("_cost")).alias("cost"))
     sums = per_order.groupBy("month", "category").agg(
