@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions.ids import assign_ids
+from stockflow.functions.lookup import busy_keys, join_busy
 from stockflow.functions.money import format_money, parse_money
 from stockflow.functions.text import clean_text, fold_key, is_blank
 from stockflow.operators.claims import settle_claims
@@ -389,7 +390,9 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     for child, key, fk, parent in REFERENCES:
         rows = tables[child].where(F.col(fk).isNotNull()).select(F.col(key).alias("row_key"), F.col(fk).alias("fk_value"))
         parents = tables[parent].select(F.col("id").alias("fk_value"))
-        parts.append(rows.join(parents, "fk_value", "left_anti")
+        # Only these can have very many rows each.
+        busy = busy_keys(rows, "fk_value", "row_key") if parent in ("products", "customers") and child != "inventory" else None
+        parts.append(join_busy(rows, parents, "fk_value", "row_key", "left_anti", busy)
                      .select(F.lit(child).alias("child_table"), F.lit(fk).alias("fk_column"), "row_key", "fk_value"))
     sc = tables["status_changes"].where(F.col("doc_id").isNotNull())
     targets = (tables["sales_orders"].select(F.lit("sales_order").alias("doc_type"), F.col("id").alias("doc_id"))
