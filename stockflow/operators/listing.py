@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.lookup import busy_keys, join_busy
 from stockflow.functions.money import format_money
 from stockflow.functions.text import fold_key
 from stockflow.sources.tables import SPECS
@@ -68,8 +69,8 @@ def order_lines(items: DataFrame, products: DataFrame, order_ids: DataFrame | No
     """
     if order_ids is not None:
         items = items.join(order_ids.select("order_id"), "order_id", "left_semi")
-    p = products.select(F.col("id").alias("_pid"), F.col("name").alias("product_name"))
-    return (items.join(p, items["product_id"] == p["_pid"], "inner")
+    p = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return (join_busy(items, p, "product_id", "id", busy=busy_keys(items, "product_id", "id"))
             .select(*SPECS["sales_order_items"].columns, "product_name"))
 
 
