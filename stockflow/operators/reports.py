@@ -128,10 +128,11 @@ def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Purchases are summed per customer and month before anything else, so the counter customer costs no more than others.
     """
-    known = customers.select(F.col("id").alias("customer_id"))
+    known = customers.select(F.col("id").alias("customer_id")).distinct()
     bought = (orders.where("status = 'completed' and created_at is not null and customer_id is not null")
               .groupBy("customer_id", _month("created_at").alias("month")).agg(F.sum("final_amount").alias("spent"))
-              .join(known, "customer_id", "left_semi"))
+              # A semi join would move ahead of the sums.
+              .join(known, "customer_id"))
     first = F.min("month").over(Window.partitionBy("customer_id"))
     sums = bought.withColumn("cohort", first).groupBy("cohort", "month").agg(
         F.count("*").alias("active_customers"), F.sum("spent").cast(AMOUNT).alias("revenue"))

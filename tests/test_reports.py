@@ -5,12 +5,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from stockflow.plans.reports import customer_retention
 from stockflow.operators import reports
 from stockflow.operators.rules import table_breaches
 from stockflow.plans import reports as jobs
 from stockflow.plans.ledger import close_inventory, rebuild_stock_ledger
+from stockflow.plans.reports import customer_retention
 from stockflow.sources.tables import SPECS, read_table
 
 RANK = {"sale": 1, "cancellation": 2, "receipt": 3, "issue": 4, "stock_take": 5}
@@ -135,4 +136,4 @@ def test_breaches_of_column_rules(spark):
 
 def test_retention_sums_up_purchases_before_it_looks_up_customers(spark, small_dir):
     plan = customer_retention(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Aggregate" in plan.split("Join LeftSemi")[-1]
+    assert "sum(final_amount" in plan.split("Join Inner")[-1]
