@@ -13,6 +13,8 @@ from stockflow.functions.text import clean_text, fold_key
 from stockflow.operators.ledger import KINDS, LEDGER_ORDER, kind_rank
 
 AMOUNT = "decimal(38,2)"
+# Order lines whose baskets one task pairs.
+BASKET_LINES = 1 << 20
 SHEET_LINES = ("array<struct<product_id:bigint,product_name:string,price:decimal(10,2),"
                "quantity:bigint,subtotal:decimal(10,2)>>")
 
@@ -164,19 +166,25 @@ def plan_purchases(products: DataFrame, inventory: DataFrame, suppliers: DataFra
 def bought_together(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of products that share an order, and how much more often than by chance.
 
-    Cancelled orders don't count. An order pairs its own few products only, and
-    pairs are counted before the shuffle, so a best seller costs no more than others.
+    Cancelled orders don't count. Lines are dealt by order, a limited number to each
+    task, and an order pairs its own few products there. Pairs are counted before the
+    shuffle, so a best seller costs no more than others.
     """
-    valid = orders.where("not (status <=> 'cancelled')").select(F.col("id").alias("order_id"))
-    baskets = (items.where("quantity > 0").select("order_id", "product_id").distinct()
-               .join(valid, "order_id", "left_semi"))
-    held = baskets.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    total = baskets.select(F.count_distinct("order_id")).scalar()
-    left, right = (baskets.select("order_id", F.col("product_id").alias(x)) for x in ("product_a", "product_b"))
-    pairs = (left.join(right, "order_id").where("product_a < product_b")
+    spark = items.sparkSession
+    tasks = max(items.count() // BASKET_LINES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    valid = orders.where("not (status <=> 'cancelled')").select(F.col("id").alias("order_id")).repartition(tasks, "order_id").distinct()
+    sold = items.where("quantity > 0").select("order_id", "product_id").repartition(tasks, "order_id")
+    baskets = sold.groupBy("order_id").agg(F.collect_set("product_id").alias("_products")).join(valid, "order_id")
+    held = baskets.select(F.explode("_products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("baskets"))
+    total = baskets.select(F.count("_products")).scalar()
+    pairs = (baskets.select("_products", F.explode("_products").alias("product_a"))
+             .select("product_a", F.explode(F.filter("_products", lambda other: other > F.col("product_a"))).alias("product_b"))
              .groupBy("product_a", "product_b").agg(F.count("*").alias("together")))
-    for side in ("a", "b"):
-        pairs = pairs.join(held.select(F.col("product_id").alias(f"product_{side}"), F.col("baskets").alias(f"baskets_{side}")), f"product_{side}")
+    busy = busy_keys(items, "product_id", "order_id")
+    for side, other in (("a", "b"), ("b", "a")):
+        key = f"product_{side}"
+        pairs = join_busy(pairs, held.select(F.col("product_id").alias(key), F.col("baskets").alias(f"baskets_{side}")), key, f"product_{other}",
+                          busy=busy and busy.withColumnRenamed("product_id", key))
     a, b, both = (F.col(x).cast("double") for x in ("baskets_a", "baskets_b", "together"))
     return pairs.select("product_a", "product_b", "together", "baskets_a", "baskets_b", (both * total / (a * b)).alias("lift"))
 

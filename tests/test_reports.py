@@ -137,3 +137,13 @@ def test_breaches_of_column_rules(spark):
 def test_retention_sums_up_purchases_before_it_looks_up_customers(spark, small_dir):
     plan = customer_retention(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "sum(final_amount" in plan.split("Join Inner")[-1]
+
+
+def test_baskets_are_paired_a_limited_number_of_lines_to_a_task(spark, monkeypatch):
+    monkeypatch.setattr(reports, "BASKET_LINES", 10)
+    orders = spark.range(300).select("id", F.lit("completed").alias("status"))
+    items = spark.range(900).select((F.col("id") % 300).alias("order_id"), (F.col("id") % 7).alias("product_id"), F.lit(1).alias("quantity"))
+    found = reports.bought_together(orders, items)
+    assert "hashpartitioning(order_id" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 91), REPARTITION_BY_NUM" in plan
+    # Ids 300 apart are 6 apart in steps of 7, so each order holds three products.
+    assert found.agg(F.sum("together")).first()[0] == 900
