@@ -66,7 +66,8 @@ def delete_rows(tables: dict[str, DataFrame], requested: dict[str, Column]) -> t
         rows = staged.write(rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), (used == 0).alias("deleted"),
                                         F.when(used == 0, lines).otherwise(0).alias("lines_deleted"), used.alias("used_by")))
         verdicts.append(rows)
-        ids = rows.where("deleted").select("row_id")
+        # Stored ids take far less room on disk than in memory, so by their files' size too many would be broadcast.
+        ids = rows.where("deleted").select("row_id").hint("merge")
         for child, column in [(name, "id"), *_referring(name, cascade=True)]:
             if child in left:
                 match = ids.withColumnRenamed("row_id", column)

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.functions.text import WHITE_SPACE
 from stockflow.operators.masterdata import REFERENCES
+from stockflow.operators.references import delete_rows
 from stockflow.plans import written
 from stockflow.plans.reports import audit_table_rules, plan_purchases
 from stockflow.sources.tables import SHOP_TABLES, read_table
@@ -30,6 +32,15 @@ def rows_of(spark, folder, name):
     return Counter(map(tuple, read_table(spark, folder, name).collect()))
 
 
+def test_deleted_ids_are_not_broadcast(spark):
+    tables = {"sales_orders": spark.createDataFrame([(1, 1), (2, 1)], "id bigint, customer_id bigint"),
+              "sales_order_items": spark.createDataFrame([(1, 1, 1), (2, 2, 1)], "id bigint, order_id bigint, product_id bigint")}
+    _, left, gone = delete_rows(tables, {"sales_orders": F.col("id") == 1})
+    for rows, expected in ((left, 2), (gone, 1)):
+        assert "BroadcastHashJoin" not in rows["sales_order_items"]._jdf.queryExecution().executedPlan().toString()
+        assert [r.id for r in rows["sales_order_items"].collect()] == [expected]
+
+
 def test_archive(spark, shop, tmp_path):
     folder, tables = shop
     old = {name: {r.id for r in tables[name] if r.created_at and r.created_at < datetime(2025, 1, 1)}
