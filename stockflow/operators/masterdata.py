@@ -129,6 +129,8 @@ def _first_holder_flag(df: DataFrame, column: str, eligible: Column, stored: Dat
 
 def _number_accepted(verdicts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """``new_id`` for accepted rows in id order, from 1 or from the highest stored id + 1."""
+    # Stored, since sorting reads the verdicts twice and the join once more, and comparing folded texts is dear.
+    verdicts = StagedTables(verdicts.sparkSession, "verdicts").write(verdicts)
     start = 1 if stored is None else (stored.agg(F.max("id")).first()[0] or 0) + 1
     accepted = assign_ids(verdicts.where(F.col("accepted")).select("id"), "id", "new_id", start=start)
     return verdicts.join(accepted, "id", "left")

@@ -28,6 +28,14 @@ def test_add_products_barcode_rules(spark):
                    8: (False, "duplicate_barcode", None)}
 
 
+def test_add_products_compares_barcodes_once(spark):
+    found = md.add_products(_products(spark, [(1, "Tea", "1.00", "AB1"), (2, "Milk", "1.00", "ab1")]))
+    # What is left to do joins stored verdicts and new ids, not folded barcodes.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert {r.id: r.new_id for r in found.collect()} == {1: 1, 2: None}
+
+
 def test_update_products_checks_other_ids(spark):
     products = _products(spark, [(1, "Tea", "1.00", "AB"), (2, "Milk", "2.00", "ab "), (3, "Salt", "1.00", "Z")])
     changes = products.where("id in (1, 3)").withColumn("name", F.when(F.col("id") == 3, F.lit(" ")).otherwise(
