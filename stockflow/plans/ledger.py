@@ -31,8 +31,9 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_of(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(ledger rows, rejected movements) of every movement in the tables."""
-    posted, rejected = lg.post_movements(movements_of(t, known_only=False), t.inventory, t.products)
-    return lg.ledger_rows(posted), rejected
+    moves = lg.drop_document_notes(movements_of(t, known_only=False))
+    posted, rejected = lg.post_movements(moves, t.inventory, t.products)
+    return lg.add_document_notes(lg.ledger_rows(posted)), lg.add_document_notes(rejected)
 
 
 def rebuild_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import ledger as lg
 from stockflow.operators.status import process_status_changes
-from stockflow.sources.tables import Tables
+from stockflow.sources.tables import Tables, read_table, write_table
 
 T0 = datetime(2024, 3, 1, 9, 0, 0)
 
@@ -195,3 +195,34 @@ def test_cut_histories_of_known_products_only(spark):
     got = {(r.kind, r.event_id, r.line_id): (r.before_quantity, r.after_quantity) for r in posted.collect()}
     assert got == _serial_ledger(moves.where("product_id = 1").toPandas(), {1: 7}) and len(got) == 990
     assert {r.product_id for r in rejected.collect()} == {3} and rejected.count() == 5
+
+
+def test_order_lines_are_dealt_once_for_sales_and_cancellations(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 1, 5, 2), (2, 2, 5, 1)], "id long, order_id long, product_id long, quantity long")
+    price = F.lit(1).cast("decimal(10,2)")
+    write_table(lines.withColumns({"price": price, "subtotal": price}), str(tmp_path), "sales_order_items")
+    items = read_table(spark, str(tmp_path), "sales_order_items")
+    orders = spark.createDataFrame([(1, T0), (2, T0)], "id long, created_at timestamp_ntz")
+    verdicts = spark.createDataFrame([("sales_order", 2, 0, True, T0)], "doc_type string, doc_id long, seq long, posts_stock boolean, created_at timestamp_ntz")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        moves = lg.sale_movements(orders, items).unionByName(lg.cancellation_movements(verdicts, items))
+        plan = moves._jdf.queryExecution().executedPlan().toString()
+        assert sorted((m.kind, m.line_id, m.product_id, m.delta) for m in moves.collect()) == [
+            ("cancellation", 2, 5, 1), ("sale", 1, 5, -2), ("sale", 2, 5, -1)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "ReusedExchange" in plan
+
+
+def test_document_notes_are_written_again(spark):
+    rows = [("sale", 4, "销售订单 #4"), ("cancellation", 4, "订单 #4 已取消"), ("receipt", 7, "入库单 #7"), ("issue", 8, "出库单 #8"),
+            ("stock_take", None, "counted twice")]
+    moves = spark.createDataFrame(rows, "kind string, reference_id long, notes string")
+    bare = lg.drop_document_notes(moves)
+    assert [r.notes for r in bare.where("notes is not null").collect()] == ["counted twice"]
+    assert sorted(map(tuple, lg.add_document_notes(bare).collect()), key=str) == sorted(rows, key=str)
